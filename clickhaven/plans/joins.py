@@ -1,0 +1,28 @@
+"""Joins with a small side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is broadcast to every executor. Reference
+# lists and per-period tables stay far below it; anything larger is joined
+# with a shuffle (and AQE may still broadcast it once its real size is known).
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def fits_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``small`` has at most ``max_rows`` rows (counted, not estimated)."""
+    return small.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: Column | list[str] | str,
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only after its size is checked."""
+    side = F.broadcast(small) if fits_broadcast(small, max_rows) else small
+    return big.join(side, on, how)
