@@ -40,6 +40,73 @@ from clickhaven.streaming import ingest as stream_ingest
 from clickhaven.streaming import live_view
 
 AVAILABLE_NOW = {"availableNow": True}
+
+VIEW_UPSERT_SQL = """
+WITH stored AS (
+  SELECT year, month, day, location, count(*)::BIGINT AS count FROM raw_events
+  WHERE "timestamp" < TIMESTAMPTZ '2024-07-01 00:00:00+00' GROUP BY ALL
+), fresh AS (
+  SELECT year, month, day, location, count(*)::BIGINT AS count FROM raw_events
+  WHERE year > 2024 OR (year = 2024 AND month >= 6) GROUP BY ALL
+)
+SELECT * FROM fresh
+UNION ALL
+SELECT s.* FROM stored s
+WHERE NOT EXISTS (
+  SELECT 1 FROM fresh f
+  WHERE f.year = s.year AND f.month = s.month AND f.day = s.day
+    AND f.location IS NOT DISTINCT FROM s.location)
+"""
+
+VIEW_READ_BY_PERIOD_SQL = """
+SELECT year, month, day, hour, location, count(*)::BIGINT AS count
+FROM raw_events
+WHERE year * 1000000 + month * 10000 + day * 100 + hour >= 2024110100
+  AND year * 1000000 + month * 10000 + day * 100 + hour < 2024120100
+  AND location IN ('GR', 'CR', 'VE')
+GROUP BY ALL
+"""
+
+RAW_READ_BY_PERIOD_SQL = """
+SELECT event_id, year, month, day, hour, minutes, message_id, "timestamp", visit_origin, location,
+       department, product_id, quantity, action, transaction_id, payment_type, shipment_type
+FROM raw_events
+WHERE year * 10000 + month * 100 + day BETWEEN 20241220 AND 20250105
+"""
+
+
+def _json_text(col: str) -> str:
+    # DuckDB rendering of a JSON string: quote, backslash and control characters escaped.
+    expr = f"replace(replace({col}, '\\', '\\\\'), '\"', '\\\"')"
+    for i in range(0x20):
+        expr = f"replace({expr}, chr({i}), '\\u{i:04x}')"
+    return f"'\"' || {expr} || '\"'"
+
+
+def _json_member(key: str, value: str) -> str:
+    return f"CASE WHEN {value} IS NOT NULL THEN '\"{key}\":' || {value} END"
+
+
+JSON_ENCODE_SQL = (
+    "SELECT event_id, '{' || concat_ws(',', "
+    + ", ".join(
+        _json_member(k, _json_text(c) if t == "string" else f"({c})::VARCHAR")
+        for k, c, t in [
+            ("messageId", "message_id", "long"),
+            ("timestamp", 'epoch_us("timestamp") // 1000', "long"),
+            ("visitOrigin", "visit_origin", "string"),
+            ("location", "location", "string"),
+            ("department", "department", "string"),
+            ("productId", "product_id", "long"),
+            ("quantity", "quantity", "long"),
+            ("action", "action", "string"),
+            ("transactionId", "transaction_id", "long"),
+            ("paymentType", "payment_type", "string"),
+            ("shipmentType", "shipment_type", "string"),
+        ]
+    )
+    + ") || '}' AS payload FROM raw_events"
+)
 RAW_ID_FIRST = ["event_id"] + [c for c in schemas.RAW_COLUMNS if c != "event_id"]
 
 

@@ -24,7 +24,22 @@ from pyspark.sql import types as T
 
 from clickhaven.storage import ensure_checkpoint_dir
 
+from clickhaven.operators.ingest import DECODED_MESSAGES_SQL
+
 LATE_BEHIND_MS = 7_200_000
+
+LATE_MESSAGES_SQL = f"""
+WITH v AS (
+  SELECT msg_offset, received_at, "timestamp" AS ms
+  FROM ({DECODED_MESSAGES_SQL}) m WHERE reason IS NULL
+), w AS (
+  SELECT *, max(ms) OVER (ORDER BY received_at, msg_offset
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM v
+)
+SELECT msg_offset, received_at, make_timestamptz(ms * 1000) AS event_time, newest - ms AS behind_ms
+FROM w WHERE newest - ms > 7200000
+"""
 _NONE = np.iinfo(np.int64).min
 
 LATE_OUTPUT = T.StructType(

@@ -12,6 +12,31 @@ from pyspark.sql import functions as F
 
 from clickhaven.functions import wire
 
+JSON_INFER_SQL = """
+WITH o AS (
+  SELECT TRY_CAST(payload AS JSON) AS pj FROM event_messages
+), e AS (
+  SELECT k.key AS field, k.type AS t, k.value AS v
+  FROM o, json_each(o.pj) AS k
+  WHERE json_type(o.pj) = 'OBJECT'
+), c AS (
+  SELECT field, t,
+    t = 'BIGINT' OR (t = 'UBIGINT' AND TRY_CAST(v::VARCHAR AS HUGEINT) <= 9223372036854775807) AS is_int,
+    t IN ('BIGINT', 'UBIGINT', 'DOUBLE') AS is_num
+  FROM e
+)
+SELECT field,
+  CASE
+    WHEN count(*) FILTER (WHERE t <> 'NULL') = 0 THEN 'string'
+    WHEN count(*) FILTER (WHERE is_int) = count(*) FILTER (WHERE t <> 'NULL') THEN 'bigint'
+    WHEN count(*) FILTER (WHERE is_num) = count(*) FILTER (WHERE t <> 'NULL') THEN 'double'
+    WHEN count(*) FILTER (WHERE t = 'BOOLEAN') = count(*) FILTER (WHERE t <> 'NULL') THEN 'boolean'
+    ELSE 'string'
+  END AS data_type,
+  count(*)::BIGINT AS objects
+FROM c GROUP BY field
+"""
+
 
 def infer_payload_schema(messages: DataFrame) -> DataFrame:
     """One row per top-level key: field, data_type (bigint/double/boolean/string) and objects."""

@@ -13,54 +13,128 @@ from clickhaven import schemas
 from clickhaven.functions import calendar, ids, wire
 from clickhaven.functions.calendar import utc_date
 
-PAYLOAD_REJECTS_SQL = """
--- payload_rejects: deliveries that cannot be stored, with the first reason
+# DuckDB reference SQL. DECODED_MESSAGES_SQL decodes every delivery with
+# the same rules as the Spark code: typed wire fields, ``parsed`` and the
+# first reject ``reason``; the query SQL below builds on it.
+_INT64_MAX = "9223372036854775807"
+
+
+def _int_ok(key: str, lo: str, hi: str) -> str:
+    return (
+        f"(t_{key} IS NULL OR t_{key} = 'NULL' OR "
+        f"(t_{key} IN ('BIGINT', 'UBIGINT') AND TRY_CAST(v_{key} AS HUGEINT) BETWEEN {lo} AND {hi}))"
+    )
+
+
+_TEXT_KEYS = ["visitOrigin", "location", "department", "action", "paymentType", "shipmentType"]
+_ALL_KEYS = ["messageId", "timestamp", "visitOrigin", "location", "department", "productId",
+             "quantity", "action", "transactionId", "paymentType", "shipmentType"]
+
+DECODED_MESSAGES_SQL = (
+    """
 WITH j AS (
-  SELECT msg_offset, received_at, payload,
-         json_valid(payload) AND json_type(payload) = 'OBJECT' AS is_obj
+  SELECT msg_offset, received_at, payload, TRY_CAST(payload AS JSON) AS pj
   FROM event_messages
-), k AS (
-  SELECT *,
-    CASE WHEN is_obj THEN json_type(payload, '$.messageId') END AS t_mid,
-    CASE WHEN is_obj THEN json_type(payload, '$.timestamp') END AS t_ts,
-    CASE WHEN is_obj THEN json_type(payload, '$.productId') END AS t_pid,
-    CASE WHEN is_obj THEN json_type(payload, '$.transactionId') END AS t_tid,
-    CASE WHEN is_obj THEN json_type(payload, '$.quantity') END AS t_qty,
-    CASE WHEN is_obj THEN json_extract_string(payload, '$.quantity') END AS v_qty,
-    CASE WHEN is_obj THEN json_extract_string(payload, '$.messageId') END AS v_mid,
-    CASE WHEN is_obj THEN json_extract_string(payload, '$.timestamp') END AS v_ts,
-    CASE WHEN is_obj THEN json_extract_string(payload, '$.productId') END AS v_pid,
-    CASE WHEN is_obj THEN json_extract_string(payload, '$.transactionId') END AS v_tid,
-    CASE WHEN is_obj THEN [json_type(payload, '$.visitOrigin'), json_type(payload, '$.location'),
-      json_type(payload, '$.department'), json_type(payload, '$.action'),
-      json_type(payload, '$.paymentType'), json_type(payload, '$.shipmentType')] END AS t_txt
+), jo AS (
+  SELECT *, coalesce(json_type(pj) = 'OBJECT', false) AS is_obj,
+         CASE WHEN json_type(pj) = 'OBJECT' THEN pj END AS js
   FROM j
+), k AS (
+  SELECT *, """
+    + ",\n    ".join(
+        f"json_type(js, '$.{key}') AS t_{key}, json_extract_string(js, '$.{key}') AS v_{key}"
+        for key in _ALL_KEYS
+    )
+    + """
+  FROM jo
 ), c AS (
-  SELECT *,
-    is_obj
-    AND (t_mid IS NULL OR t_mid = 'NULL' OR t_mid = 'BIGINT' OR (t_mid = 'UBIGINT' AND v_mid::HUGEINT <= 9223372036854775807))
-    AND (t_ts IS NULL OR t_ts = 'NULL' OR t_ts = 'BIGINT' OR (t_ts = 'UBIGINT' AND v_ts::HUGEINT <= 9223372036854775807))
-    AND (t_pid IS NULL OR t_pid = 'NULL' OR t_pid = 'BIGINT' OR (t_pid = 'UBIGINT' AND v_pid::HUGEINT <= 9223372036854775807))
-    AND (t_tid IS NULL OR t_tid = 'NULL' OR t_tid = 'BIGINT' OR (t_tid = 'UBIGINT' AND v_tid::HUGEINT <= 9223372036854775807))
-    AND (t_qty IS NULL OR t_qty = 'NULL' OR ((t_qty = 'BIGINT' OR t_qty = 'UBIGINT') AND v_qty::HUGEINT BETWEEN -2147483648 AND 2147483647))
-    AND list_bool_and(list_transform(t_txt, t -> t IS NULL OR t = 'NULL' OR t = 'VARCHAR')) AS parsed
+  SELECT *, is_obj
+    AND """
+    + "\n    AND ".join(
+        [_int_ok(key, "-9223372036854775808", _INT64_MAX) for key in ("messageId", "timestamp", "productId", "transactionId")]
+        + [_int_ok("quantity", "-2147483648", "2147483647")]
+        + [f"(t_{key} IS NULL OR t_{key} IN ('NULL', 'VARCHAR'))" for key in _TEXT_KEYS]
+    )
+    + """ AS parsed
   FROM k
+), d AS (
+  SELECT msg_offset, received_at, payload, parsed,
+    """
+    + ",\n    ".join(
+        f"CASE WHEN parsed THEN TRY_CAST(v_{key} AS {'INTEGER' if key == 'quantity' else 'BIGINT' if key in ('messageId', 'timestamp', 'productId', 'transactionId') else 'VARCHAR'}) END AS \"{key}\""
+        for key in _ALL_KEYS
+    )
+    + """
+  FROM c
 )
-SELECT msg_offset, received_at, payload,
+SELECT *,
   CASE
     WHEN payload IS NULL OR length(payload) = 0 THEN 'empty_payload'
     WHEN NOT parsed THEN 'malformed_json'
-    WHEN t_ts IS NULL OR t_ts = 'NULL' THEN 'missing_timestamp'
-    WHEN v_ts::HUGEINT < 0 OR v_ts::HUGEINT >= 95617584000000 THEN 'timestamp_out_of_range'
-    WHEN json_type(payload, '$.location') IS NULL OR json_type(payload, '$.location') = 'NULL' THEN 'missing_location'
-    WHEN t_pid IN ('BIGINT', 'UBIGINT') AND v_pid::HUGEINT NOT BETWEEN -2147483648 AND 2147483647 THEN 'product_id_overflow'
+    WHEN "timestamp" IS NULL THEN 'missing_timestamp'
+    WHEN "timestamp" < 0 OR "timestamp" >= 95617584000000 THEN 'timestamp_out_of_range'
+    WHEN location IS NULL THEN 'missing_location'
+    WHEN "productId" NOT BETWEEN -2147483648 AND 2147483647 THEN 'product_id_overflow'
   END AS reason
-FROM c
-WHERE payload IS NULL OR length(payload) = 0 OR NOT parsed
-   OR t_ts IS NULL OR t_ts = 'NULL'
-   OR v_ts::HUGEINT < 0 OR v_ts::HUGEINT >= 95617584000000
-   OR json_type(payload, '$.location') IS NULL OR json_type(payload, '$.location') = 'NULL'
-   OR (t_pid IN ('BIGINT', 'UBIGINT') AND v_pid::HUGEINT NOT BETWEEN -2147483648 AND 2147483647)
+FROM d
+"""
+)
+
+PAYLOAD_REJECTS_SQL = f"""
+SELECT msg_offset, received_at, payload, reason
+FROM ({DECODED_MESSAGES_SQL}) m WHERE reason IS NOT NULL
+"""
+
+REJECT_SUMMARY_SQL = f"""
+SELECT timezone('UTC', received_at)::DATE AS received_date, reason, count(*)::BIGINT AS messages
+FROM ({DECODED_MESSAGES_SQL}) m WHERE reason IS NOT NULL
+GROUP BY ALL
+"""
+
+JSON_DECODE_SQL = f"""
+SELECT msg_offset, parsed, "messageId", "timestamp", "visitOrigin", location, department,
+       "productId", quantity, action, "transactionId", "paymentType", "shipmentType"
+FROM ({DECODED_MESSAGES_SQL}) m
+"""
+
+_EVENT_ID = """(
+  substr(h, 8, 8) || '-' || substr(h, 4, 4) || '-1' || substr(h, 1, 3) || '-8'
+  || substr(x, 1, 3) || '-' || substr(x, 4, 12))"""
+
+EVENT_IDS_SQL = f"""
+WITH v AS (
+  SELECT msg_offset, lpad(format('{{:x}}', "timestamp" * 10000 + 122192928000000000), 15, '0') AS h,
+         md5(payload) AS x
+  FROM ({DECODED_MESSAGES_SQL}) m WHERE reason IS NULL
+)
+SELECT msg_offset, {_EVENT_ID} AS event_id FROM v
+"""
+
+RAW_ROWS_FROM_TOPIC_SQL = f"""
+WITH v AS (
+  SELECT *, make_timestamptz("timestamp" * 1000) AS ts,
+         lpad(format('{{:x}}', "timestamp" * 10000 + 122192928000000000), 15, '0') AS h,
+         md5(payload) AS x
+  FROM ({DECODED_MESSAGES_SQL}) m WHERE reason IS NULL
+)
+SELECT year(timezone('UTC', ts))::INTEGER AS year, month(timezone('UTC', ts))::INTEGER AS month,
+       day(timezone('UTC', ts))::INTEGER AS day, hour(timezone('UTC', ts))::INTEGER AS hour,
+       minute(timezone('UTC', ts))::INTEGER AS minutes, {_EVENT_ID} AS event_id,
+       "messageId" AS message_id, ts AS "timestamp", "visitOrigin" AS visit_origin, location,
+       department, "productId"::INTEGER AS product_id, quantity, action,
+       "transactionId" AS transaction_id, "paymentType" AS payment_type,
+       "shipmentType" AS shipment_type
+FROM v
+"""
+
+LIVE_HOUR_VIEW_SQL = f"""
+WITH v AS (
+  SELECT timezone('UTC', make_timestamptz("timestamp" * 1000)) AS ut, location
+  FROM ({DECODED_MESSAGES_SQL}) m WHERE reason IS NULL
+)
+SELECT year(ut)::INTEGER AS year, month(ut)::INTEGER AS month, day(ut)::INTEGER AS day,
+       hour(ut)::INTEGER AS hour, location, count(*)::BIGINT AS count
+FROM v GROUP BY ALL
 """
 
 

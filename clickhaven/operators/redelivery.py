@@ -36,6 +36,25 @@ SELECT first_event_id, copies,
 FROM g
 """
 
+RAW_DEDUP_SQL = """
+WITH t AS (
+  SELECT *,
+    ((('x' || substr(event_id, 15, 4))::BIT::BIGINT & 4095) << 48)
+    | (('x' || substr(event_id, 10, 4))::BIT::BIGINT << 32)
+    | ('x' || substr(event_id, 1, 8))::BIT::BIGINT AS ticks
+  FROM raw_events
+), r AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY message_id, "timestamp", visit_origin, location, department, product_id, quantity,
+                 action, transaction_id, payment_type, shipment_type
+    ORDER BY (ticks - 122192928000000000) // 10000, event_id) AS rn
+  FROM t
+)
+SELECT event_id, year, month, day, hour, minutes, message_id, "timestamp", visit_origin, location,
+       department, product_id, quantity, action, transaction_id, payment_type, shipment_type
+FROM r WHERE rn = 1
+"""
+
 MESSAGE_REDELIVERIES_SQL = """
 SELECT min(msg_offset) AS first_offset, count(*)::BIGINT AS copies,
        min(received_at) AS first_received_at, max(received_at) AS last_received_at

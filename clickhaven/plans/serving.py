@@ -9,8 +9,29 @@ from pyspark.sql import functions as F
 
 from clickhaven.functions import calendar
 
+from clickhaven.operators.counts import LOCATION_COUNTS_HOUR_SQL
+from clickhaven.operators.ingest import LIVE_HOUR_VIEW_SQL
+
 HOUR_KEYS = ["year", "month", "day", "hour", "location"]
 
+SERVING_HOUR_VIEW_SQL = f"""
+SELECT year, month, day, hour, location, count, 'batch' AS source
+FROM ({LOCATION_COUNTS_HOUR_SQL}) b
+WHERE (year, month, day, hour) < (2025, 1, 1, 0)
+UNION ALL
+SELECT year, month, day, hour, location, count, 'live' AS source
+FROM ({LIVE_HOUR_VIEW_SQL}) l
+WHERE (year, month, day, hour) >= (2025, 1, 1, 0)
+"""
+
+HOUR_COUNT_RECONCILE_SQL = f"""
+SELECT year, month, day, hour, location,
+       coalesce(b.count, 0)::BIGINT AS batch_count, coalesce(l.count, 0)::BIGINT AS live_count
+FROM ({LOCATION_COUNTS_HOUR_SQL}) b
+FULL OUTER JOIN ({LIVE_HOUR_VIEW_SQL}) l USING (year, month, day, hour, location)
+WHERE coalesce(b.count, 0) <> coalesce(l.count, 0)
+"""
+
 def _before(cutoff: dt.datetime):
     return calendar.tuple_before(
         [F.col("year"), F.col("month"), F.col("day"), F.col("hour")],
