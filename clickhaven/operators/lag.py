@@ -69,7 +69,6 @@ def ingest_lag_by_day(raw: DataFrame) -> DataFrame:
         F.min("lag_ms").alias("min_lag_ms"),
         F.max("lag_ms").alias("max_lag_ms"),
     )
-    stats = stats.checkpoint()
     # Lower median: the value at position ceil(rows / 2).
     ranks = stats.select("event_date", F.call_function("div", F.col("rows") + 1, F.lit(2)).alias("k"))
     median = kth_smallest(lagged, ["event_date"], "lag_ms", ranks)
