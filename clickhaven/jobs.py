@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,9 +128,14 @@ def raw_ingest_stream(spark: SparkSession, tables_dir: str, zone: str = "UTC") -
 def raw_ingest_backfill(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> DataFrame:
     """Load the whole captured topic into a raw table and a quarantine in one batch."""
     run = new_run_dir(spark, "raw_ingest_backfill")
-    raw_rows, rejects = ingest.split_deliveries(read_messages(spark, tables_dir), zone)
-    raw_table.write_raw(raw_rows, f"{run}/raw", mode="overwrite")
-    rejects.write.mode("overwrite").parquet(f"{run}/rejects")
+    decoded = ingest.decode_messages(read_messages(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Both outputs come from one decoding pass.
+        raw_rows = ingest.to_raw_rows(ingest.valid_deliveries(decoded), zone)
+        raw_table.write_raw(raw_rows, f"{run}/raw", mode="overwrite", cluster=True)
+        ingest.rejected_deliveries(decoded).write.mode("overwrite").parquet(f"{run}/rejects")
+    finally:
+        decoded.unpersist()
     return read_raw(spark, f"{run}/raw")
 
 

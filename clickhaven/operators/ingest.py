@@ -138,17 +138,30 @@ FROM v GROUP BY ALL
 """
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when its scan yields fewer partitions.
+
+    Decoding is CPU-bound; a topic capture stored as one large row group
+    would otherwise be decoded by a single task. An input that already has
+    at least one partition per core (any large table) is left as it is, so
+    this never adds a shuffle at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Deliveries with ``parsed``, ``reason`` and typed wire columns added."""
-    return wire.with_decoded(messages, "payload")
+    return wire.with_decoded(spread_input(messages), "payload")
 
 
 def payload_rejects(messages: DataFrame) -> DataFrame:
     """Every delivery that cannot be stored, with the first reason that applies."""
-    decoded = decode_messages(messages)
-    return decoded.filter(F.col("reason").isNotNull()).select(
-        "msg_offset", "received_at", "payload", "reason"
-    )
+    return rejected_deliveries(decode_messages(messages))
 
 
 def reject_summary(rejects: DataFrame) -> DataFrame:
@@ -169,6 +182,13 @@ def valid_deliveries(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("reason").isNull())
 
 
+def rejected_deliveries(decoded: DataFrame) -> DataFrame:
+    """Quarantine rows: msg_offset, received_at, payload and reason."""
+    return decoded.filter(F.col("reason").isNotNull()).select(
+        "msg_offset", "received_at", "payload", "reason"
+    )
+
+
 def to_raw_rows(decoded_valid: DataFrame, zone: str = "UTC") -> DataFrame:
     """Raw table rows (stored column order) of valid decoded deliveries."""
     ms = F.col("timestamp")
@@ -194,8 +214,4 @@ def event_ids(messages: DataFrame) -> DataFrame:
 def split_deliveries(messages: DataFrame, zone: str = "UTC") -> tuple[DataFrame, DataFrame]:
     """(raw rows of valid deliveries, rejected deliveries with reason)."""
     decoded = decode_messages(messages)
-    raw = to_raw_rows(valid_deliveries(decoded), zone)
-    rejects = decoded.filter(F.col("reason").isNotNull()).select(
-        "msg_offset", "received_at", "payload", "reason"
-    )
-    return raw, rejects
+    return to_raw_rows(valid_deliveries(decoded), zone), rejected_deliveries(decoded)
