@@ -80,8 +80,14 @@ def utc_date(ts: Column) -> Column:
 
 
 def wall_clock_minute(year: Column, month: Column, day: Column, hour: Column, minute: Column) -> Column:
-    """Minutes since 1970-01-01 00:00 of a wall-clock reading given as parts."""
-    date = F.make_date(year, month, day)
+    """Minutes since 1970-01-01 00:00 of a wall-clock reading given as parts.
+
+    The date is the first of the month plus ``day - 1`` days, so a stored
+    day past the month's end never fails the query; a month outside 1-12
+    gives NULL.
+    """
+    first = F.when(month.between(1, 12), F.make_date(year, month, F.lit(1)))
+    date = F.date_add(first, day - 1)
     return (
         F.unix_date(date).cast("long") * 1440
         + hour.cast("long") * 60

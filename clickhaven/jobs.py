@@ -249,10 +249,14 @@ def raw_read_by_period(
     first: dt.date = dt.date(2024, 12, 20),
     last: dt.date = dt.date(2025, 1, 5),
 ) -> DataFrame:
-    """Store the raw table partitioned by day, then read the stored days [first, last] only."""
-    run = new_run_dir(spark, "raw_read_by_period")
-    raw_table.write_raw(read_raw_events(spark, tables_dir), f"{run}/raw", mode="overwrite", cluster=True)
-    return raw_table.read_raw_by_days(spark, f"{run}/raw", first, last).select(*RAW_ID_FIRST)
+    """Raw rows of the stored days [first, last], read with the declared raw schema.
+
+    On a table partitioned by calendar parts only the folders of those days
+    are listed and read; on a flat file the day predicate is pushed down to
+    Parquet row groups.
+    """
+    path = table_path(tables_dir, "raw_events")
+    return raw_table.read_raw_by_days(spark, path, first, last).select(*RAW_ID_FIRST)
 
 
 # --- batch views ------------------------------------------------------------
