@@ -104,11 +104,3 @@ def tuple_before(cols: list[Column], bound: list[int]) -> Column:
             eq_prefix = eq_prefix & (cols[j] == F.lit(bound[j]))
         cond = cond | (eq_prefix & (cols[i] < F.lit(bound[i])))
     return cond
-
-
-def tuple_key(cols: list[Column], widths: list[int]) -> Column:
-    """Pack a calendar tuple into one sortable long, e.g. (2024, 11, 5, 7) -> 2024110507."""
-    key = F.lit(0).cast("long")
-    for c, w in zip(cols, widths):
-        key = key * F.lit(10**w) + c.cast("long")
-    return key

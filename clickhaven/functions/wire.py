@@ -28,14 +28,6 @@ MISSING_TIMESTAMP = "missing_timestamp"
 TIMESTAMP_OUT_OF_RANGE = "timestamp_out_of_range"
 MISSING_LOCATION = "missing_location"
 PRODUCT_ID_OVERFLOW = "product_id_overflow"
-REASONS = (
-    EMPTY_PAYLOAD,
-    MALFORMED_JSON,
-    MISSING_TIMESTAMP,
-    TIMESTAMP_OUT_OF_RANGE,
-    MISSING_LOCATION,
-    PRODUCT_ID_OVERFLOW,
-)
 
 _SENTINEL = "\u0001"
 _WRAPPED = "__wire_wrapped"

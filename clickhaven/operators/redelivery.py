@@ -65,10 +65,6 @@ HAVING count(*) >= 2
 """
 
 
-def with_ingest_instant(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("_ingested_ms", ids.ingested_ms(F.col("event_id")))
-
-
 def redelivered_raw_rows(raw: DataFrame) -> DataFrame:
     """One row per group of two or more stored copies of the same event."""
     rows = raw.select(*schemas.EVENT_IDENTITY, "event_id", ids.ingested_ms(F.col("event_id")).alias("ms"))

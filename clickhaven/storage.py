@@ -53,11 +53,6 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    fs, p = _fs_and_path(spark, path)
-    fs.create(p, True).close()
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared work folder if it has no folder yet."""
     sc = spark.sparkContext
