@@ -26,6 +26,7 @@ from clickhaven.operators import (
     redelivery,
     synthetic,
 )
+from clickhaven.operators.partitioning import spread_input
 from clickhaven.plans import refresh, serving
 from clickhaven.sources import raw_table, topic, views
 from clickhaven.sources.tables import (
@@ -239,7 +240,7 @@ def late_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def json_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored events as wire JSON messages, keyed by event id."""
-    raw = read_raw_events(spark, tables_dir)
+    raw = spread_input(read_raw_events(spark, tables_dir))
     return raw.select("event_id", wire.encode_event(wire.raw_to_wire(raw)).alias("payload"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clickhaven import schemas
 from clickhaven.functions import calendar, ids, wire
 from clickhaven.functions.calendar import utc_date
+from clickhaven.operators.partitioning import spread_input
 
 # DuckDB reference SQL. DECODED_MESSAGES_SQL decodes every delivery with
 # the same rules as the Spark code: typed wire fields, ``parsed`` and the
@@ -138,22 +139,6 @@ FROM v GROUP BY ALL
 """
 
 
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores when its scan yields fewer partitions.
-
-    Decoding is CPU-bound; a topic capture stored as one large row group
-    would otherwise be decoded by a single task. An input that already has
-    at least one partition per core (any large table) is left as it is, so
-    this never adds a shuffle at scale.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Deliveries with ``parsed``, ``reason`` and typed wire columns added."""
     return wire.with_decoded(spread_input(messages), "payload")

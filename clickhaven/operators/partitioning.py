@@ -1,0 +1,21 @@
+"""Parallelism of CPU-bound steps over small inputs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when its scan yields fewer partitions.
+
+    Decoding and encoding JSON are CPU-bound; a table stored as one large
+    row group would otherwise be processed by a single task. An input that
+    already has at least one partition per core (any large table) is left
+    as it is, so this never adds a shuffle at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -57,7 +57,10 @@ def upsert_view(spark: SparkSession, path: str, fresh: DataFrame, grain: str) ->
     parts = schemas.GRAIN_PARTITIONS[grain]
     cols = view_columns(grain)
     fresh = fresh.select(*cols)
-    if not path_exists(spark, path):
+    exists = path_exists(spark, path)
+    if exists and fresh.isEmpty():
+        return  # nothing to replace: every stored row is kept as it is
+    if not exists:
         replace_view(spark, path, fresh, grain)
         return
     merged = merge_rows(read_view(spark, path, grain), fresh, grain)
