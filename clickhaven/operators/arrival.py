@@ -18,12 +18,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickhaven.storage import ensure_checkpoint_dir
+from clickhaven.storage import checkpointed
 
 from clickhaven.operators.ingest import DECODED_MESSAGES_SQL
 
@@ -95,7 +94,6 @@ def late_deliveries(
     event). Order is (received_at, msg_offset); the first delivery is never late.
     """
     spark = valid.sparkSession
-    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         valid.select("msg_offset", "received_at", F.col("event_ms").cast("long").alias("event_ms"))
@@ -103,11 +101,7 @@ def late_deliveries(
         .sortWithinPartitions("received_at", "msg_offset")
         .withColumn("_part", F.spark_partition_id())
     )
-    # Persisting first lets the checkpoint write the rows computed once,
-    # instead of computing them again for the checkpoint files.
-    ranged.persist(StorageLevel.MEMORY_AND_DISK)
-    ordered = ranged.checkpoint()
-    ranged.unpersist()
+    ordered = checkpointed(ranged)
     block = ordered.groupBy("_part").agg(F.max("event_ms").alias("block_max"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: bounded by the partition count, not by the data.

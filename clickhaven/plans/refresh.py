@@ -17,7 +17,7 @@ from clickhaven import schemas
 from clickhaven.operators import counts
 from clickhaven.sources import views
 from clickhaven.sources.raw_table import stored_days_predicate
-from clickhaven.storage import ensure_checkpoint_dir
+from clickhaven.storage import checkpointed
 
 INCREMENTAL_VIEW_REFRESH_SQL = """
 WITH r AS (
@@ -47,8 +47,7 @@ def view_path(views_dir: str, grain: str) -> str:
 
 def hourly_checkpointed(raw: DataFrame) -> DataFrame:
     """Hourly counts, materialised so every rollup reuses one raw scan."""
-    ensure_checkpoint_dir(raw.sparkSession)
-    return counts.location_counts(raw, "hour").checkpoint()
+    return checkpointed(counts.location_counts(raw, "hour"))
 
 
 def store_views(spark: SparkSession, views_dir: str, all_views: DataFrame) -> None:
@@ -131,8 +130,6 @@ def refresh_days(
     spark: SparkSession, raw: DataFrame, views_dir: str, first: dt.date, last: dt.date
 ) -> DataFrame:
     """Upsert the rows a refresh of [first, last] touches into the four stored views."""
-    touched = incremental_views(raw, first, last)
-    ensure_checkpoint_dir(spark)
-    touched = touched.checkpoint()
+    touched = checkpointed(incremental_views(raw, first, last))
     store_views(spark, views_dir, touched)
     return touched

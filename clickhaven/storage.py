@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -58,3 +59,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{work_root(spark)}/clickhaven/_checkpoints")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the shared checkpoint folder, its lineage cut.
+
+    The rows are persisted first so that writing the checkpoint files does
+    not compute them a second time; partitioning and order within
+    partitions are kept.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint()
+    finally:
+        df.unpersist()
