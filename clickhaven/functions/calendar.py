@@ -27,7 +27,7 @@ def epoch_ms(ts: Column) -> Column:
     return F.unix_millis(ts)
 
 
-# Instants the calendar functions accept: years 1970 to 4999 (epoch ms).
+# Valid event times on the wire: 0 <= ms < 95617584000000, i.e. years 1970 to 4999.
 MIN_MS = 0
 MAX_MS_EXCLUSIVE = 95_617_584_000_000
 
@@ -48,12 +48,16 @@ def local_ms(ms: Column, zone: str = "UTC") -> Column:
     return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(ms), zone))
 
 
-def parts_from_ms(ms: Column, zone: str = "UTC", minutes: bool = True) -> dict[str, Column]:
+def parts_from_ms(
+    ms: Column, zone: str = "UTC", minutes: bool = True, guard: bool = True
+) -> dict[str, Column]:
     """year, month, day, hour (and minutes) of epoch ``ms`` as wall-clock time in ``zone``.
 
-    Seconds and milliseconds are dropped, never rounded.
+    Seconds and milliseconds are dropped, never rounded. With ``guard``
+    (for milliseconds read from the wire) values outside 1970-4999 give NULL
+    parts instead of failing the query.
     """
-    local = local_ms(in_range_ms(ms), zone)
+    local = local_ms(in_range_ms(ms) if guard else ms, zone)
     date = F.date_from_unix_date(floor_div(local, MS_PER_DAY).try_cast("int"))
     of_day = F.pmod(local, F.lit(MS_PER_DAY).cast("long"))
     parts = {
@@ -71,7 +75,7 @@ def parts_from_ms(ms: Column, zone: str = "UTC", minutes: bool = True) -> dict[s
 
 def parts_from_ts(ts: Column, zone: str = "UTC", minutes: bool = True) -> dict[str, Column]:
     """Calendar parts of a TIMESTAMP column in ``zone``."""
-    return parts_from_ms(epoch_ms(ts), zone, minutes)
+    return parts_from_ms(epoch_ms(ts), zone, minutes, guard=False)
 
 
 def utc_date(ts: Column) -> Column:

@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickhaven import schemas
+from clickhaven.functions.calendar import MAX_MS_EXCLUSIVE as MAX_TIMESTAMP_MS_EXCLUSIVE
+from clickhaven.functions.calendar import MIN_MS as MIN_TIMESTAMP_MS
 
-# Valid event times: 0 <= ms < 95617584000000, i.e. years 1970 to 4999.
-MIN_TIMESTAMP_MS = 0
-MAX_TIMESTAMP_MS_EXCLUSIVE = 95_617_584_000_000
 INT32_MIN, INT32_MAX = -2_147_483_648, 2_147_483_647
 
 # Reject reasons, in the order they are tested; the first that applies wins.
