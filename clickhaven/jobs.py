@@ -43,6 +43,8 @@ from clickhaven.streaming import live_view
 
 AVAILABLE_NOW = {"availableNow": True}
 
+# DuckDB reference SQL for jobs defined here, over views named like the tables.
+
 VIEW_UPSERT_SQL = """
 WITH stored AS (
   SELECT year, month, day, location, count(*)::BIGINT AS count FROM raw_events
@@ -109,6 +111,7 @@ JSON_ENCODE_SQL = (
     )
     + ") || '}' AS payload FROM raw_events"
 )
+
 RAW_ID_FIRST = ["event_id"] + [c for c in schemas.RAW_COLUMNS if c != "event_id"]
 
 
