@@ -60,3 +60,30 @@ def test_decoding_stays_on_the_jvm_and_parses_once(spark):
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
     assert text.count("parseJson") == 1
     assert "Generate inline" in text
+
+
+def test_department_range_lookup_is_a_broadcast_hash_join(spark):
+    text = plan(jobs.product_department_mismatch(spark, data_dir("sf0.001")))
+    assert "BroadcastHashJoin" in text
+    assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_reconcile_is_one_aggregation_without_a_join(spark):
+    text = plan(jobs.hour_count_reconcile(spark, data_dir("sf0.001")))
+    assert "Join" not in text
+    assert text.count("Exchange hashpartitioning") == 1
+    assert "partial_sum" in text
+
+
+def test_redelivery_shuffle_carries_digests_not_payloads(spark):
+    text = plan(jobs.message_redeliveries(spark, data_dir("sf0.001")))
+    exchange = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchange and all("payload" not in line for line in exchange)
+    assert "digest" in exchange[0]
+
+
+def test_counts_shuffle_only_partial_results(spark):
+    text = plan(jobs.location_counts_year(spark, data_dir("sf0.001")))
+    lines = text.splitlines()
+    exchange_at = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    assert "partial_count" in lines[exchange_at + 1]
