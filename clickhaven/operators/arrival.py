@@ -93,12 +93,15 @@ def late_deliveries(
     ``valid`` holds msg_offset, received_at and event_ms (epoch ms of the
     event). Order is (received_at, msg_offset); the first delivery is never late.
     """
-    spark = valid.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = valid.select("msg_offset", "received_at", F.col("event_ms").cast("long").alias("event_ms"))
+    # Without an explicit count, adaptive execution sizes the range partitions;
+    # it only merges neighbouring ranges, so partition ids keep arrival order.
+    if partitions:
+        rows = rows.repartitionByRange(partitions, "received_at", "msg_offset")
+    else:
+        rows = rows.repartitionByRange("received_at", "msg_offset")
     ranged = (
-        valid.select("msg_offset", "received_at", F.col("event_ms").cast("long").alias("event_ms"))
-        .repartitionByRange(n, "received_at", "msg_offset")
-        .sortWithinPartitions("received_at", "msg_offset")
+        rows.sortWithinPartitions("received_at", "msg_offset")
         .withColumn("_part", F.spark_partition_id())
     )
     ordered = checkpointed(ranged)

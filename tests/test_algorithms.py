@@ -49,7 +49,7 @@ def _brute_late(rows, threshold):
     return sorted(out)
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 8])
+@pytest.mark.parametrize("partitions", [None, 1, 3, 8])
 def test_late_deliveries_matches_sequential_scan(spark, partitions):
     import datetime as dt
 
