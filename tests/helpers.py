@@ -7,6 +7,7 @@ import datetime as dt
 import os
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +18,10 @@ _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 def data_dir(name: str) -> str:
     """A folder of test tables, e.g. ``sf0.001`` or ``odd``, under $TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+    path = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables under TEST_DATA_DIR")
+    return path
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
