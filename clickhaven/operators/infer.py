@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickhaven.functions import wire
+from clickhaven.operators.partitioning import spread_input
 
 JSON_INFER_SQL = """
 WITH o AS (
@@ -40,7 +41,7 @@ FROM c GROUP BY field
 
 def infer_payload_schema(messages: DataFrame) -> DataFrame:
     """One row per top-level key: field, data_type (bigint/double/boolean/string) and objects."""
-    kinds = wire.top_level_kinds(messages, "payload")
+    kinds = wire.top_level_kinds(spread_input(messages), "payload")
     k = F.col("kind")
     is_null = k == F.lit("VOID")
     is_int = k == F.lit("BIGINT")
