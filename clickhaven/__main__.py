@@ -1,10 +1,17 @@
-"""Run one job from the command line.
+"""Run clickhaven from the command line.
 
-    python -m clickhaven JOB TABLES_DIR [--out PATH] [--show N]
+    python -m clickhaven run JOB TABLES_DIR [--out PATH] [--show N]
+    python -m clickhaven live TOPIC VIEW_DIR CHECKPOINT_DIR [--format F] [--option K=V ...]
+    python -m clickhaven ingest TOPIC RAW_DIR REJECTS_DIR CHECKPOINT_DIR [--format F] [--option K=V ...]
 
-Writes the job's result as Parquet to PATH, or prints its first N rows.
-The session comes from the usual Spark configuration (spark-submit,
-spark-defaults.conf); ``spark.checkpoint.dir`` must name a shared folder.
+``run`` executes one batch job and writes its result as Parquet to PATH (or
+prints its first N rows). ``live`` keeps the live hourly view updated every
+500 ms; ``ingest`` appends the topic to the raw table and quarantine every
+second. Both run until stopped (or, with ``--once``, until what is
+available is processed) and resume from their checkpoint. TOPIC is a
+Kafka topic (``--format kafka`` with ``--option kafka.bootstrap.servers=...``),
+a folder of JSON-lines files (``text``) or a captured Parquet log
+(``parquet``). The session comes from the usual Spark configuration.
 """
 
 from __future__ import annotations
@@ -15,6 +22,9 @@ import inspect
 from pyspark.sql import SparkSession
 
 from clickhaven import jobs
+from clickhaven.sources import topic
+from clickhaven.streaming import ingest as stream_ingest
+from clickhaven.streaming import live_view
 
 
 def job_names() -> list[str]:
@@ -25,19 +35,59 @@ def job_names() -> list[str]:
     )
 
 
+def _options(pairs: list[str]) -> dict[str, str]:
+    out = {}
+    for pair in pairs:
+        key, _, value = pair.partition("=")
+        out[key] = value
+    return out
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="python -m clickhaven", description="Shop clickstream jobs on Spark.")
+    sub = parser.add_subparsers(dest="command", required=True)
+
+    run = sub.add_parser("run", help="run one batch job")
+    run.add_argument("job", choices=job_names())
+    run.add_argument("tables_dir")
+    run.add_argument("--out", help="write the result here as Parquet")
+    run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+
+    for name, extra in (("live", ["view_dir"]), ("ingest", ["raw_dir", "rejects_dir"])):
+        p = sub.add_parser(name, help=f"keep the {name} stream running")
+        p.add_argument("topic")
+        for arg in extra:
+            p.add_argument(arg)
+        p.add_argument("checkpoint_dir")
+        p.add_argument("--format", default="kafka", choices=["kafka", "text", "parquet"])
+        p.add_argument("--option", action="append", default=[], help="source option KEY=VALUE")
+        p.add_argument("--once", action="store_true", help="process what is available, then stop")
+    return parser
+
+
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="python -m clickhaven", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=job_names())
-    parser.add_argument("tables_dir")
-    parser.add_argument("--out", help="write the result here as Parquet")
-    parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
-    args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"clickhaven-{args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.tables_dir)
-    if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+    args = _parser().parse_args(argv)
+    spark = SparkSession.builder.appName(f"clickhaven-{args.command}").getOrCreate()
+    if args.command == "run":
+        result = getattr(jobs, args.job)(spark, args.tables_dir)
+        if args.out:
+            result.write.mode("overwrite").parquet(args.out)
+        else:
+            result.show(args.show, truncate=False)
+        return
+    deliveries = topic.read_topic_stream(spark, args.topic, args.format, options=_options(args.option))
+    trigger = {"availableNow": True} if args.once else None
+    if args.command == "live":
+        live_view.start_live_hour_view(deliveries, args.view_dir, args.checkpoint_dir, trigger).awaitTermination()
+        return
+    queries = stream_ingest.start_stream_ingest(
+        deliveries, args.raw_dir, args.rejects_dir, args.checkpoint_dir, trigger=trigger
+    )
+    if args.once:
+        queries.await_available()
     else:
-        result.show(args.show, truncate=False)
+        spark.streams.awaitAnyTermination()
+        queries.stop()
 
 
 if __name__ == "__main__":
