@@ -37,7 +37,7 @@ from clickhaven.sources.tables import (
     read_raw_events,
     table_path,
 )
-from clickhaven.storage import new_run_dir
+from clickhaven.storage import new_run_dir, path_exists
 from clickhaven.streaming import ingest as stream_ingest
 from clickhaven.streaming import live_view
 
@@ -375,8 +375,10 @@ def microbatch_hour_counts(spark: SparkSession, tables_dir: str, max_files_per_t
     )
     q = live_view.start_microbatch_counts(deliveries, f"{run}/counts", f"{run}/checkpoint", AVAILABLE_NOW)
     q.awaitTermination()
-    return spark.read.parquet(f"{run}/counts").select(
-        F.col("batch_id").cast("long"), "year", "month", "day", "hour", "location", "count"
+    if not path_exists(spark, f"{run}/counts"):
+        return spark.createDataFrame([], live_view.BATCH_COUNTS)
+    return spark.read.schema(live_view.BATCH_COUNTS).parquet(f"{run}/counts").select(
+        *[f.name for f in live_view.BATCH_COUNTS.fields]
     )
 
 

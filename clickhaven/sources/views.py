@@ -26,6 +26,9 @@ def view_columns(grain: str) -> list[str]:
 
 
 def read_view(spark: SparkSession, path: str, grain: str) -> DataFrame:
+    """The stored view; empty when nothing has been stored yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schemas.view_schema(grain))
     return spark.read.schema(schemas.view_schema(grain)).parquet(path).select(*view_columns(grain))
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clickhaven.functions import calendar
@@ -95,6 +96,14 @@ def start_live_hour_view(
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
+# Per-batch counts as stored: one folder per batch id.
+BATCH_COUNTS = T.StructType(
+    [T.StructField("batch_id", T.LongType())]
+    + [T.StructField(c, T.IntegerType()) for c in ("year", "month", "day", "hour")]
+    + [T.StructField("location", T.StringType()), T.StructField("count", T.LongType())]
+)
+
+
 def _append_batch_counts(path: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         valid = ingest.valid_deliveries(ingest.decode_messages(batch))
