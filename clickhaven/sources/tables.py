@@ -34,5 +34,15 @@ def read_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schemas.LOCATIONS).parquet(table_path(tables_dir, "locations"))
 
 
+def read_locations_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The region list as a headerless CSV file: upper-case name, name, code.
+
+    Lines may end in a bare carriage return, as in the producer's file, and
+    fields may carry padding; ``operators.quality.location_dimension`` trims
+    them.
+    """
+    return spark.read.schema(schemas.LOCATIONS).option("header", "false").csv(path)
+
+
 def read_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schemas.DEPARTMENTS).parquet(table_path(tables_dir, "departments"))
