@@ -3,6 +3,7 @@
     python -m clickhaven run JOB TABLES_DIR [--out PATH] [--show N]
     python -m clickhaven live TOPIC VIEW_DIR CHECKPOINT_DIR [--format F] [--option K=V ...]
     python -m clickhaven ingest TOPIC RAW_DIR REJECTS_DIR CHECKPOINT_DIR [--format F] [--option K=V ...]
+    python -m clickhaven produce TABLES_DIR TOPIC CHECKPOINT_DIR [--rate N] [--seed S] [--format F] [--option K=V ...]
 
 ``run`` executes one batch job and writes its result as Parquet to PATH (or
 prints its first N rows). ``live`` keeps the live hourly view updated every
@@ -11,7 +12,9 @@ second. Both run until stopped (or, with ``--once``, until what is
 available is processed) and resume from their checkpoint. TOPIC is a
 Kafka topic (``--format kafka`` with ``--option kafka.bootstrap.servers=...``),
 a folder of JSON-lines files (``text``) or a captured Parquet log
-(``parquet``). The session comes from the usual Spark configuration.
+(``parquet``). ``produce`` publishes generated events (regions and
+departments from TABLES_DIR) at N per second until stopped. The session
+comes from the usual Spark configuration.
 """
 
 from __future__ import annotations
@@ -23,8 +26,9 @@ from pyspark.sql import SparkSession
 
 from clickhaven import jobs
 from clickhaven.sources import topic
+from clickhaven.sources.tables import read_departments, read_locations
 from clickhaven.streaming import ingest as stream_ingest
-from clickhaven.streaming import live_view
+from clickhaven.streaming import live_view, producer
 
 
 def job_names() -> list[str]:
@@ -62,6 +66,15 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--format", default="kafka", choices=["kafka", "text", "parquet"])
         p.add_argument("--option", action="append", default=[], help="source option KEY=VALUE")
         p.add_argument("--once", action="store_true", help="process what is available, then stop")
+
+    produce = sub.add_parser("produce", help="publish generated events until stopped")
+    produce.add_argument("tables_dir")
+    produce.add_argument("topic")
+    produce.add_argument("checkpoint_dir")
+    produce.add_argument("--rate", type=int, default=producer.DEFAULT_ROWS_PER_SECOND, help="events per second")
+    produce.add_argument("--seed", type=int, default=0)
+    produce.add_argument("--format", default="kafka", choices=["kafka", "text"])
+    produce.add_argument("--option", action="append", default=[], help="sink option KEY=VALUE")
     return parser
 
 
@@ -75,6 +88,19 @@ def main(argv: list[str] | None = None) -> None:
         else:
             result.show(args.show, truncate=False)
         return
+    if args.command == "produce":
+        producer.start_producer(
+            spark,
+            read_locations(spark, args.tables_dir),
+            read_departments(spark, args.tables_dir),
+            args.topic,
+            args.checkpoint_dir,
+            fmt=args.format,
+            rows_per_second=args.rate,
+            seed=args.seed,
+            options=_options(args.option),
+        ).awaitTermination()
+        return
     deliveries = topic.read_topic_stream(spark, args.topic, args.format, options=_options(args.option))
     trigger = {"availableNow": True} if args.once else None
     if args.command == "live":

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickhaven.functions import ids, masking, text, wire
+from clickhaven.functions import ids as ids_mod
+from clickhaven.functions import masking, text, wire
 from clickhaven.plans.joins import join_small
 
 # Value domains the producer draws from.
@@ -46,17 +47,20 @@ def _indexed(df: DataFrame, order_col: str) -> DataFrame:
     return df.withColumn("idx", (F.row_number().over(Window.orderBy(order_col)) - 1).cast("int"))
 
 
-def synthetic_events(
-    spark: SparkSession,
+def events_for_ids(
+    ids: DataFrame,
     locations: DataFrame,
     departments: DataFrame,
-    n: int = DEFAULT_ROWS,
     seed: int = 0,
     start_ms: int = DEFAULT_START_MS,
     step_ms: int = DEFAULT_STEP_MS,
-    partitions: int | None = None,
 ) -> DataFrame:
-    """n events with messageId 1..n in wire columns (timestamp as epoch ms)."""
+    """Wire-shaped events for the ids in column ``id`` (a batch or a streaming DataFrame).
+
+    Every field depends only on (seed, id) and the reference lists, so an id
+    always gives the same event, whoever generates it and however rows are
+    partitioned.
+    """
     codes = _indexed(
         locations.select(text.strip_space(F.col("code")).alias("code")).distinct(), "code"
     )
@@ -64,9 +68,8 @@ def synthetic_events(
     n_codes = codes.count()
     n_depts = depts.count()
 
-    rows = spark.range(1, n + 1, numPartitions=partitions) if partitions else spark.range(1, n + 1)
     rid = F.col("id")
-    base = rows.select(
+    base = ids.select(
         rid.alias("messageId"),
         (F.lit(start_ms).cast("long") + (rid - 1) * F.lit(step_ms)).alias("timestamp"),
         _pick(VISIT_ORIGINS, _draw(seed, "visitOrigin", rid, len(VISIT_ORIGINS))).alias("visitOrigin"),
@@ -94,12 +97,27 @@ def synthetic_events(
         (F.col("dept_id").cast("long") + F.col("product_offset")).alias("productId"),
         q.alias("quantity"),
         "action",
-        ids.transaction_id(F.col("timestamp"), F.col("messageId")).alias("transactionId"),
+        ids_mod.transaction_id(F.col("timestamp"), F.col("messageId")).alias("transactionId"),
         pay.alias("paymentType"),
         ship.alias("shipmentType"),
     )
 
 
+def synthetic_events(
+    spark: SparkSession,
+    locations: DataFrame,
+    departments: DataFrame,
+    n: int = DEFAULT_ROWS,
+    seed: int = 0,
+    start_ms: int = DEFAULT_START_MS,
+    step_ms: int = DEFAULT_STEP_MS,
+    partitions: int | None = None,
+) -> DataFrame:
+    """n events with messageId 1..n in wire columns (timestamp as epoch ms)."""
+    rows = spark.range(1, n + 1, numPartitions=partitions) if partitions else spark.range(1, n + 1)
+    return events_for_ids(rows, locations, departments, seed, start_ms, step_ms)
+
+
 def encode_wire(events: DataFrame) -> DataFrame:
     """messageId and the JSON payload of wire-shaped events."""
     values = {c: F.col(c) for c in events.columns if c != "payload"}
