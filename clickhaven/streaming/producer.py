@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickhaven.operators import synthetic
 
-# One event per second, as the original traffic simulator sent.
+# One event per second unless a rate is given.
 DEFAULT_ROWS_PER_SECOND = 1
 
 
