@@ -126,10 +126,83 @@ def incremental_views(raw: DataFrame, first: dt.date, last: dt.date) -> DataFram
     )
 
 
-def refresh_days(
+def incremental_views_from_store(
     spark: SparkSession, raw: DataFrame, views_dir: str, first: dt.date, last: dt.date
 ) -> DataFrame:
-    """Upsert the rows a refresh of [first, last] touches into the four stored views."""
-    touched = checkpointed(incremental_views(raw, first, last))
+    """The rows ``incremental_views`` gives, reading raw rows of [first, last] only.
+
+    Month totals add the fresh day counts of the range to the stored day
+    view's rows for the month's other days; year totals add those month
+    totals to the stored month view's rows for the year's other months.
+    This needs the stored day and month views to be current outside the
+    range, which holds after any full or incremental refresh.
+    """
+    in_range = stored_days_predicate(first, last)
+    hourly = checkpointed(counts.location_counts(raw.filter(in_range), "hour"))
+    day_rows = hourly.groupBy("year", "month", "day", "location").agg(F.sum("count").alias("count"))
+    months = hourly.select("year", "month").distinct()
+    years = hourly.select("year").distinct()
+    month_keys = hourly.select("year", "month", "location").distinct()
+    year_keys = hourly.select("year", "location").distinct()
+
+    other_days = (
+        views.read_view(spark, view_path(views_dir, "day"), "day")
+        .join(months, ["year", "month"], "left_semi")
+        .filter(~in_range)
+    )
+    month_totals = (
+        other_days.unionByName(day_rows)
+        .groupBy("year", "month", "location")
+        .agg(F.sum("count").alias("count"))
+    )
+    other_months = (
+        views.read_view(spark, view_path(views_dir, "month"), "month")
+        .join(years, ["year"], "left_semi")
+        .join(months, ["year", "month"], "left_anti")
+    )
+    year_totals = (
+        other_months.unionByName(month_totals)
+        .groupBy("year", "location")
+        .agg(F.sum("count").alias("count"))
+    )
+
+    def shaped(df: DataFrame, grain: str) -> DataFrame:
+        return df.select(
+            F.lit(grain).alias("grain"),
+            *[
+                (F.col(c) if c in schemas.GRAIN_KEYS[grain] else F.lit(None).cast("int")).alias(c)
+                for c in ("year", "month", "day", "hour")
+            ],
+            "location",
+            F.col("count").cast("long").alias("count"),
+        )
+
+    return (
+        shaped(hourly, "hour")
+        .unionByName(shaped(day_rows, "day"))
+        .unionByName(shaped(month_totals.join(month_keys, ["year", "month", "location"], "left_semi"), "month"))
+        .unionByName(shaped(year_totals.join(year_keys, ["year", "location"], "left_semi"), "year"))
+    )
+
+
+def refresh_days(
+    spark: SparkSession,
+    raw: DataFrame,
+    views_dir: str,
+    first: dt.date,
+    last: dt.date,
+    from_stored_views: bool = False,
+) -> DataFrame:
+    """Upsert the rows a refresh of [first, last] touches into the four stored views.
+
+    With ``from_stored_views`` only the raw partitions of the range are read
+    and month and year totals come from the stored views (which must be
+    current outside the range); otherwise the range's years are rescanned.
+    """
+    if from_stored_views:
+        touched = incremental_views_from_store(spark, raw, views_dir, first, last)
+    else:
+        touched = incremental_views(raw, first, last)
+    touched = checkpointed(touched)
     store_views(spark, views_dir, touched)
     return touched

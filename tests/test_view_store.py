@@ -43,3 +43,19 @@ def test_incremental_refresh_replaces_stale_rows(spark, tmp_path):
     now = {r[:6]: r[6] for r in stored(spark, views_dir)}
     for row in touched:
         assert now[row[:6]] == row[6]
+
+
+def test_refresh_from_stored_views_equals_rescan(spark, tmp_path):
+    raw = read_raw_events(spark, data_dir("odd"))
+    first, last = dt.date(2024, 11, 25), dt.date(2024, 12, 2)
+    rescan = spark_rows(refresh.incremental_views(raw, first, last))[1]
+    views_dir = str(tmp_path / "views")
+    refresh.refresh_views(spark, raw, views_dir)
+    from_store = spark_rows(refresh.refresh_days(spark, raw, views_dir, first, last, from_stored_views=True))[1]
+    assert_same_rows(rescan, from_store, "from stored views")
+    # Stale stored rows inside the range do not leak into the totals.
+    stale_dir = str(tmp_path / "stale")
+    before = raw.filter(~refresh.stored_days_predicate(first, last))
+    refresh.refresh_views(spark, before, stale_dir)
+    got = spark_rows(refresh.refresh_days(spark, raw, stale_dir, first, last, from_stored_views=True))[1]
+    assert_same_rows(rescan, got, "from views built without the range")
