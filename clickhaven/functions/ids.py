@@ -47,11 +47,13 @@ def transaction_id(ms: Column, message_id: Column) -> Column:
 
 
 def ticks_from_uuid(uuid: Column) -> Column:
-    """The 60-bit clock of a version-1 UUID string a-b-c-d-e."""
-    low = F.conv(F.substring(uuid, 1, 8), 16, 10).cast("long")
-    mid = F.conv(F.substring(uuid, 10, 4), 16, 10).cast("long")
-    high = F.conv(F.substring(uuid, 15, 4), 16, 10).cast("long")
-    return F.shiftleft(high.bitwiseAND(F.lit(0x0FFF)), 48).bitwiseOR(F.shiftleft(mid, 32)).bitwiseOR(low)
+    """The 60-bit clock of a version-1 UUID string a-b-c-d-e.
+
+    ((c & 0x0FFF) << 48) | (b << 32) | a is, in hex, the last three digits
+    of c followed by b and a: one 15-digit hex number.
+    """
+    clock_hex = F.concat(F.substring(uuid, 16, 3), F.substring(uuid, 10, 4), F.substring(uuid, 1, 8))
+    return F.conv(clock_hex, 16, 10).cast("long")
 
 
 def ingested_ms(uuid: Column) -> Column:
