@@ -56,7 +56,9 @@ class _Text:
         inside[part.starts] += 1
         np.subtract.at(inside, part.ends, 1)
         self.bytes[: self.at[-1]][taken] = part.data[np.cumsum(inside[:-1]) > 0]
-        self.room = np.repeat(self.at[1:], lengths + 1) - np.arange(self.at[-1])
+        # Places from each byte to the blank after its word, as far as patterns reach.
+        self.room = np.minimum(np.repeat(self.at[1:], lengths + 1) - np.arange(self.at[-1]), 7).astype(np.uint8)
+        self.first_row, self.bounds = part.first_row, part.bounds
         self.norm = np.sqrt(sum(w * w * np.maximum(lengths + 2 - p[-1], 0) for p, w in PATTERNS))
 
     def subsequences(self) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
@@ -93,21 +95,21 @@ class StringKernelMachine:
         self.scale = (1.0, -4.0)
         if not labels.any() or labels.all():
             return
-        parts = [(p, _Text(p)) for p in words.split(texts, words.NOT_BLANK)]
+        parts = [_Text(p) for p in words.split(texts, words.NOT_BLANK)]
         self.weights = self._first_weights(parts, labels)
         for _ in range(rounds):
             self._learn(parts, labels)
-        self._calibrate(np.concatenate([_highest(t.scores(self.weights), p.bounds, 0) for p, t in parts]), labels)
+        self._calibrate(np.concatenate([_highest(t.scores(self.weights), t.bounds, 0) for t in parts]), labels)
 
     @staticmethod
-    def _first_weights(parts: list, labels: np.ndarray) -> np.ndarray:
+    def _first_weights(parts: list[_Text], labels: np.ndarray) -> np.ndarray:
         """How much more toxic texts than clean ones hold a subsequence; 0 where chance may explain it."""
         held = np.zeros((2, 1 << HASH_BITS))
-        for part, text in parts:
-            owner = np.repeat(np.repeat(np.arange(len(part.bounds) - 1), np.diff(part.bounds)), np.diff(text.at))
+        for text in parts:
+            owner = np.repeat(np.repeat(np.arange(len(text.bounds) - 1), np.diff(text.bounds)), np.diff(text.at))
             for code, fits, _ in text.subsequences():
                 once = np.unique(owner[fits] << HASH_BITS | code[fits])
-                kind = labels[part.first_row + (once >> HASH_BITS)]
+                kind = labels[text.first_row + (once >> HASH_BITS)]
                 for k in (0, 1):
                     held[k] += np.bincount(once[kind == k] & ((1 << HASH_BITS) - 1), minlength=1 << HASH_BITS)
         texts = np.bincount(labels, minlength=2)
@@ -116,15 +118,15 @@ class StringKernelMachine:
         gain = np.log((held[1] + 1) / texts[1]) - np.log((held[0] + 1) / texts[0])
         return np.where((held[1] / texts[1] - held[0] / texts[0]) > NOISE * error, gain, np.minimum(gain, 0)).astype(np.float32)
 
-    def _learn(self, parts: list, labels: np.ndarray) -> None:
+    def _learn(self, parts: list[_Text], labels: np.ndarray) -> None:
         """One round: the most telling word of each text, landmarks among them, and a new machine."""
         chosen, kinds = [], []
         rng = np.random.default_rng(5)
-        for part, text in parts:
+        for text in parts:
             score = text.scores(self.weights)
-            for k in np.flatnonzero(np.diff(part.bounds)):
-                begin, end = part.bounds[k], part.bounds[k + 1]
-                toxic = labels[part.first_row + k]
+            for k in np.flatnonzero(np.diff(text.bounds)):
+                begin, end = text.bounds[k], text.bounds[k + 1]
+                toxic = labels[text.first_row + k]
                 best = [begin + int(np.argmax(score[begin:end]))]
                 if not toxic:
                     best += list(rng.integers(begin, end, 4))
