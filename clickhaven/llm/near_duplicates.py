@@ -48,6 +48,8 @@ SKETCH_OVERLAP = 22
 #: A page's members together have at most about this weight: one each in blocks, and one for each shingle in clusters.
 BLOCK_PAGE, CLUSTER_PAGE = 4_096, 4_000_000
 HEADS = 32
+#: 64-bit words of the bitmap of clustered texts, 2 MB together.
+MARKS = 1 << 18
 
 _FACTORS = np.array([pow(0xD6E8FEB86659FD93, k, 1 << 64) for k in range(SHINGLE)], np.uint64)
 
@@ -91,9 +93,20 @@ def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *arrays], ["id", "text_hash", "n", "class", "sketch", "counts"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _marks(hashed: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a bit for each text_hash. It may let others pass, the more the fuller it is, but loses none."""
+    rows = hashed.groupBy(F.col("text_hash").bitwiseAND(MARKS - 1).alias("place")).agg(F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(text_hash, 58) as int))")).alias("bits")).toPandas()
+    out = np.zeros(MARKS, np.int64)
+    out[rows["place"].to_numpy(int)] = rows["bits"].to_numpy(np.int64)
+    return out
+
+
+def _sets(marks, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [(_class(f), len(f), _counts(f).astype("<u4").tobytes(), f.tobytes()) for f in shingle_sets(batch.column(0))]
+        hashes = batch.column(0).to_numpy()
+        marked = marks.value[hashes & (MARKS - 1)].view(np.uint64) >> (hashes.view(np.uint64) >> np.uint64(58)) & np.uint64(1)
+        texts = batch.column(1).filter(pa.array(marked.astype(bool)))
+        rows = [(_class(f), len(f), _counts(f).astype("<u4").tobytes(), f.tobytes()) for f in shingle_sets(texts)]
         kinds = (pa.binary(), pa.int64(), pa.binary(), pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)], ["class", "n", "counts", "elements"])
 
@@ -203,12 +216,10 @@ def near_duplicate_groups(docs: DataFrame, id: str, text: str) -> DataFrame:
     classes = stored(classes, "shingle-classes")
     clusters = linked_components(stored(rare_keys(classes), "blocks"), F.lit(1), BLOCK_PAGE)
 
-    # One text of each clustered class gives its full set.
-    one = points.join(clusters.select(F.col("node").alias("class")), "class", "left_semi").groupBy("class").agg(F.min(F.struct("text_hash", "id")).alias("one"))
-    one = stored(one.select("one.*"), "clustered-texts")
-    is_one = (F.col("r.text_hash") == F.col("o.text_hash")) & F.col("r.id").eqNullSafe(F.col("o.id"))
-    texts = rows.alias("r").join(one.alias("o"), is_one, "left_semi")
-    sets = texts.select("text").mapInArrow(_sets, "class binary, n long, counts binary, elements binary")
+    # One text of each clustered class gives its full set; a bitmap of their hashes keeps most others from being sent.
+    one = points.join(clusters.select(F.col("node").alias("class")), "class", "left_semi").groupBy("class").agg(F.min("text_hash").alias("text_hash"))
+    marks = docs.sparkSession.sparkContext.broadcast(_marks(one))
+    sets = rows.select("text_hash", "text").mapInArrow(partial(_sets, marks), "class binary, n long, counts binary, elements binary")
     sets = sets.groupBy("class").agg(*(F.first(c).alias(c) for c in ("n", "counts", "elements")))
     members = sets.join(clusters.select(F.col("node").alias("class"), F.xxhash64("root").alias("block")), "class")
     linked = linked_components(stored(members, "clusters"), F.col("n"), CLUSTER_PAGE)
