@@ -1,9 +1,9 @@
 """Wire JSON of event messages: strict decoding, reject reasons and encoding.
 
 Decoding runs on the JVM with Spark's variant parser. The payload is parsed
-once, wrapped as ``[payload,"\\u0001"]``: the wrapper makes text after the
-object (which a plain parse would silently ignore) a parse error or a
-visible extra element. The JSON kind of each wire key is then read with
+once, wrapped as ``[payload,"<MD5 of the payload>"]``: the wrapper makes text
+after the object (which a plain parse would silently ignore) a parse error or
+a visible extra element, and no payload can hold its own digest to hide it. The JSON kind of each wire key is then read with
 ``schema_of_variant``, so a quoted number, a float or an out-of-range
 integer is told apart from a proper 64-bit integer, and a number is told
 apart from a string.
@@ -28,7 +28,6 @@ TIMESTAMP_OUT_OF_RANGE = "timestamp_out_of_range"
 MISSING_LOCATION = "missing_location"
 PRODUCT_ID_OVERFLOW = "product_id_overflow"
 
-_SENTINEL = "\u0001"
 _WRAPPED = "__wire_wrapped"
 _OBJ = "$[0]"
 
@@ -44,12 +43,12 @@ def _get(path: str, spark_type: str) -> Column:
 
 def _is_object_payload(payload: Column) -> Column:
     # The wrapped parse succeeded, the object is the only element before the
-    # sentinel, and the payload starts with '{' (so element 0 is an object).
+    # digest, and the payload starts with '{' (so element 0 is an object).
     wrapped = F.col(_WRAPPED)
     return (
         wrapped.isNotNull()
         & payload.rlike(r"^[ \t\n\r]*\{")
-        & F.coalesce(_get("$[1]", "string") == F.lit(_SENTINEL), F.lit(False))
+        & F.coalesce(_get("$[1]", "string") == F.md5(payload.cast("binary")), F.lit(False))
         & F.expr(f"variant_get({_WRAPPED}, '$[2]', 'variant')").isNull()
     )
 
@@ -101,8 +100,8 @@ def with_decoded(df: DataFrame, payload: str = "payload") -> DataFrame:
 
 
 def _wrapped_parse(payload: str) -> Column:
-    # The SQL literal ',"\\u0001"]' is the JSON text  ,"\u0001"]  (an escaped U+0001).
-    return F.expr(f"try_parse_json(concat('[', `{payload}`, ',\"\\\\u0001\"]'))")
+    digest = F.md5(F.col(payload).cast("binary"))
+    return F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit(',"'), digest, F.lit('"]')))
 
 
 def reject_reason(payload: Column, parsed: Column, ts: Column, location: Column, product_id: Column) -> Column:

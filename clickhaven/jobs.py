@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +25,6 @@ from clickhaven.operators import (
     redelivery,
     synthetic,
 )
-from clickhaven.operators.partitioning import spread_input
 from clickhaven.plans import refresh, serving
 from clickhaven.sources import raw_table, topic, views
 from clickhaven.sources.tables import (
@@ -37,7 +35,7 @@ from clickhaven.sources.tables import (
     read_raw_events,
     table_path,
 )
-from clickhaven.storage import new_run_dir, path_exists
+from clickhaven.storage import new_run_dir, path_exists, remove_own
 from clickhaven.streaming import ingest as stream_ingest
 from clickhaven.streaming import live_view
 
@@ -132,14 +130,15 @@ def raw_ingest_stream(spark: SparkSession, tables_dir: str, zone: str = "UTC") -
 def raw_ingest_backfill(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> DataFrame:
     """Load the whole captured topic into a raw table and a quarantine in one batch."""
     run = new_run_dir(spark, "raw_ingest_backfill")
-    decoded = ingest.decode_messages(read_messages(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # Both outputs come from one decoding pass.
-        raw_rows = ingest.to_raw_rows(ingest.valid_deliveries(decoded), zone)
-        raw_table.write_raw(raw_rows, f"{run}/raw", mode="overwrite", cluster=True)
-        ingest.rejected_deliveries(decoded).write.mode("overwrite").parquet(f"{run}/rejects")
-    finally:
-        decoded.unpersist()
+    # Decoded once into the shared folder; only rejected deliveries keep their payload.
+    payload = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
+    decoded = ingest.decode_messages(read_messages(spark, tables_dir))
+    staged = f"{run}/staged"
+    ingest.to_raw_rows(decoded, zone, F.col("msg_offset"), F.col("received_at"), payload, F.col("reason")).write.parquet(staged)
+    rows = spark.read.parquet(staged)
+    raw_table.write_raw(ingest.valid_deliveries(rows).select(*schemas.RAW_COLUMNS), f"{run}/raw", mode="overwrite", cluster=True)
+    ingest.rejected_deliveries(rows).write.mode("overwrite").parquet(f"{run}/rejects")
+    remove_own(spark, staged)
     return read_raw(spark, f"{run}/raw")
 
 
@@ -243,7 +242,7 @@ def late_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def json_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored events as wire JSON messages, keyed by event id."""
-    raw = spread_input(read_raw_events(spark, tables_dir))
+    raw = read_raw_events(spark, tables_dir)
     return raw.select("event_id", wire.encode_event(wire.raw_to_wire(raw)).alias("payload"))
 
 
@@ -362,19 +361,32 @@ def live_hour_view(spark: SparkSession, tables_dir: str, watermark: str | None =
     return views.read_view(spark, f"{run}/hour", "hour")
 
 
-def live_hour_view_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The live hourly view with a 2-hour event-time watermark (late events dropped)."""
-    return live_hour_view(spark, tables_dir, watermark="2 hours")
+ARRIVAL_SLICES = 6
+
+
+def live_hour_view_watermark(
+    spark: SparkSession, tables_dir: str, watermark: str = "2 hours", slices: int = ARRIVAL_SLICES
+) -> DataFrame:
+    """The live hourly view with an event-time watermark: events later than that are dropped.
 
+    The captured topic arrives in ``slices`` micro-batches of equal time, in
+    order, so that an event can be late for its own.
+    """
+    run = new_run_dir(spark, "live_hour_view_watermark")
+    for folder in topic.replay_by_arrival(read_messages(spark, tables_dir), f"{run}/topic", slices):
+        deliveries = topic.read_topic_stream(spark, folder, "parquet")
+        live_view.start_live_hour_view(
+            deliveries, f"{run}/hour", f"{run}/checkpoint", trigger=AVAILABLE_NOW, watermark=watermark
+        ).awaitTermination()
+    return views.read_view(spark, f"{run}/hour", "hour")
 
-def microbatch_hour_counts(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Hourly counts of each micro-batch on its own, with the batch id."""
+
+def microbatch_hour_counts(spark: SparkSession, tables_dir: str, slices: int = ARRIVAL_SLICES) -> DataFrame:
+    """Hourly counts of each micro-batch on its own, with the batch id; micro-batches as in ``live_hour_view_watermark``."""
     run = new_run_dir(spark, "microbatch_hour_counts")
-    deliveries = topic.read_topic_stream(
-        spark, table_path(tables_dir, "event_messages"), "parquet", max_files_per_trigger
-    )
-    q = live_view.start_microbatch_counts(deliveries, f"{run}/counts", f"{run}/checkpoint", AVAILABLE_NOW)
-    q.awaitTermination()
+    for folder in topic.replay_by_arrival(read_messages(spark, tables_dir), f"{run}/topic", slices):
+        deliveries = topic.read_topic_stream(spark, folder, "parquet")
+        live_view.start_microbatch_counts(deliveries, f"{run}/counts", f"{run}/checkpoint", AVAILABLE_NOW).awaitTermination()
     if not path_exists(spark, f"{run}/counts"):
         return spark.createDataFrame([], live_view.BATCH_COUNTS)
     return spark.read.schema(live_view.BATCH_COUNTS).parquet(f"{run}/counts").select(
@@ -410,26 +422,21 @@ def hour_count_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- generation -------------------------------------------------------------
 
 
-def _topic_sized_rows(spark: SparkSession, tables_dir: str) -> int:
-    # As many synthetic events as the captured topic holds deliveries.
-    return read_messages(spark, tables_dir).count()
-
-
-def synthetic_events(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """A synthetic event table as large as the captured topic."""
+def synthetic_events(spark: SparkSession, tables_dir: str, n: int = synthetic.DEFAULT_ROWS, seed: int = 42) -> DataFrame:
+    """A synthetic table of ``n`` events."""
     return synthetic.synthetic_events(
         spark,
         read_locations(spark, tables_dir),
         read_departments(spark, tables_dir),
-        n=_topic_sized_rows(spark, tables_dir),
+        n=n,
         seed=seed,
     )
 
 
-def event_publish(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+def event_publish(spark: SparkSession, tables_dir: str, n: int = synthetic.DEFAULT_ROWS, seed: int = 42) -> DataFrame:
     """Generate events, publish them as JSON lines to a topic folder, and read the payloads back."""
     run = new_run_dir(spark, "event_publish")
-    events = synthetic_events(spark, tables_dir, seed)
+    events = synthetic_events(spark, tables_dir, n, seed)
     messages = synthetic.encode_wire(events)
     topic.publish(messages, f"{run}/topic", "text")
     published = spark.read.text(f"{run}/topic").select(F.col("value").alias("payload"))

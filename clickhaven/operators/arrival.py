@@ -45,7 +45,7 @@ _NONE = np.iinfo(np.int64).min
 LATE_OUTPUT = T.StructType(
     [
         T.StructField("msg_offset", T.LongType()),
-        T.StructField("received_at", T.TimestampType()),
+        T.StructField("received_us", T.LongType()),
         T.StructField("event_ms", T.LongType()),
         T.StructField("behind_ms", T.LongType()),
     ]
@@ -74,7 +74,7 @@ def _late_in_partition(carry: dict[int, int], threshold_ms: int):
                 yield pd.DataFrame(
                     {
                         "msg_offset": pdf["msg_offset"].to_numpy()[late],
-                        "received_at": pdf["received_at"].to_numpy()[late],
+                        "received_us": pdf["received_us"].to_numpy()[late],
                         "event_ms": ts[late],
                         "behind_ms": behind[late],
                     }
@@ -93,15 +93,19 @@ def late_deliveries(
     ``valid`` holds msg_offset, received_at and event_ms (epoch ms of the
     event). Order is (received_at, msg_offset); the first delivery is never late.
     """
-    rows = valid.select("msg_offset", "received_at", F.col("event_ms").cast("long").alias("event_ms"))
+    # Instants travel as microseconds: pandas would read them in the session's zone.
+    # Ranges are found by sampling, so the rows are stored first and decoded only once.
+    rows = checkpointed(
+        valid.select("msg_offset", F.unix_micros("received_at").alias("received_us"), F.col("event_ms").cast("long").alias("event_ms"))
+    )
     # Without an explicit count, adaptive execution sizes the range partitions;
     # it only merges neighbouring ranges, so partition ids keep arrival order.
     if partitions:
-        rows = rows.repartitionByRange(partitions, "received_at", "msg_offset")
+        rows = rows.repartitionByRange(partitions, "received_us", "msg_offset")
     else:
-        rows = rows.repartitionByRange("received_at", "msg_offset")
+        rows = rows.repartitionByRange("received_us", "msg_offset")
     ranged = (
-        rows.sortWithinPartitions("received_at", "msg_offset")
+        rows.sortWithinPartitions("received_us", "msg_offset")
         .withColumn("_part", F.spark_partition_id())
     )
     ordered = checkpointed(ranged)
@@ -110,4 +114,5 @@ def late_deliveries(
     # One row per partition: bounded by the partition count, not by the data.
     carry_rows = block.select("_part", F.max("block_max").over(before).alias("carry")).collect()
     carry = {int(r["_part"]): int(r["carry"]) for r in carry_rows if r["carry"] is not None}
-    return ordered.mapInPandas(_late_in_partition(carry, threshold_ms), LATE_OUTPUT)
+    late = ordered.mapInPandas(_late_in_partition(carry, threshold_ms), LATE_OUTPUT)
+    return late.select("msg_offset", F.timestamp_micros("received_us").alias("received_at"), "event_ms", "behind_ms")

@@ -6,13 +6,12 @@ store the same rows for the same deliveries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickhaven import schemas
 from clickhaven.functions import calendar, ids, wire
 from clickhaven.functions.calendar import utc_date
-from clickhaven.operators.partitioning import spread_input
 
 # DuckDB reference SQL. DECODED_MESSAGES_SQL decodes every delivery with
 # the same rules as the Spark code: typed wire fields, ``parsed`` and the
@@ -141,7 +140,7 @@ FROM v GROUP BY ALL
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Deliveries with ``parsed``, ``reason`` and typed wire columns added."""
-    return wire.with_decoded(spread_input(messages), "payload")
+    return wire.with_decoded(messages, "payload")
 
 
 def payload_rejects(messages: DataFrame) -> DataFrame:
@@ -174,12 +173,12 @@ def rejected_deliveries(decoded: DataFrame) -> DataFrame:
     )
 
 
-def to_raw_rows(decoded_valid: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Raw table rows (stored column order) of valid decoded deliveries."""
+def to_raw_rows(decoded_valid: DataFrame, zone: str = "UTC", *kept: Column) -> DataFrame:
+    """Raw table rows (stored column order) of valid decoded deliveries, then the ``kept`` columns."""
     ms = F.col("timestamp")
     parts = calendar.parts_from_ms(ms, zone)
     cols = [parts[c].alias(c) for c in schemas.CALENDAR_COLUMNS]
-    cols.append(ids.event_id(ms, F.col("payload")).alias("event_id"))
+    cols.append(ids.event_id(calendar.in_range_ms(ms), F.col("payload")).alias("event_id"))
     for wire_key, raw_col in schemas.WIRE_TO_RAW.items():
         c = F.col(wire_key)
         if wire_key == "timestamp":
@@ -187,7 +186,7 @@ def to_raw_rows(decoded_valid: DataFrame, zone: str = "UTC") -> DataFrame:
         elif wire_key == "productId":
             c = c.try_cast("int")
         cols.append(c.alias(raw_col))
-    return decoded_valid.select(*cols)
+    return decoded_valid.select(*cols, *kept)
 
 
 def event_ids(messages: DataFrame) -> DataFrame:

@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickhaven.plans.joins import join_small
 from clickhaven.storage import new_run_dir
 
 DEFAULT_BUCKETS = 65_536
@@ -48,7 +47,7 @@ def _written(df: DataFrame, path: str) -> DataFrame:
 
 def _finish_by_rank(cand: DataFrame, groups: DataFrame, group_cols: list[str]) -> DataFrame:
     """k-th value of groups whose candidates are few: rank them within the group."""
-    scoped = join_small(cand, groups.select(*group_cols, "lo", "hi", "k"), group_cols, "inner").filter(
+    scoped = cand.join(groups.select(*group_cols, "lo", "hi", "k"), group_cols, "inner").filter(
         F.col("v").between(F.col("lo"), F.col("hi"))
     )
     rn = F.row_number().over(Window.partitionBy(*group_cols).orderBy("v"))
@@ -98,7 +97,7 @@ def kth_smallest(
             F.call_function("div", F.col("hi").cast(_WIDE) - F.col("lo").cast(_WIDE), b) + F.lit(1)
         ).cast("long")
         scope = large.select(*group_cols, "lo", "hi", "k", width.alias("w"))
-        scoped = join_small(cand, scope, group_cols, "inner").filter(F.col("v").between(F.col("lo"), F.col("hi")))
+        scoped = cand.join(scope, group_cols, "inner").filter(F.col("v").between(F.col("lo"), F.col("hi")))
         bucket = _bucket(F.col("v"), F.col("lo"), F.col("w")).alias("bucket")
         hist = scoped.groupBy(*group_cols, "lo", "hi", "k", "w", bucket).agg(F.count(F.lit(1)).alias("n"))
         # At most `buckets` rows per group: this running sum is bounded per group.
@@ -118,7 +117,7 @@ def kth_smallest(
         )
         # Candidates left: values inside each open group's chosen bucket.
         cand = _written(
-            join_small(cand, state.filter(F.col("lo") < F.col("hi")), group_cols, "inner")
+            cand.join(state.filter(F.col("lo") < F.col("hi")), group_cols, "inner")
             .filter(F.col("v").between(F.col("lo"), F.col("hi")))
             .select(*group_cols, "v"),
             f"{run}/cand-{step}",

@@ -85,9 +85,10 @@ def redelivered_raw_rows(raw: DataFrame) -> DataFrame:
 def dedup_raw(raw: DataFrame) -> DataFrame:
     """One stored row per event: the earliest ingested copy, ties to the smallest event id.
 
-    A hash aggregation keeps, per group of copies, the minimum of
-    (ingest instant, event id, calendar parts); it pre-aggregates in each
-    task and needs no sort of whole groups.
+    An aggregation keeps, per group of copies, the minimum of (ingest
+    instant, event id, calendar parts). Each task merges its own copies
+    first, so an event stored very often stays cheap; since the minimum is a
+    struct, Spark sorts by the event columns before and after the shuffle.
     """
     rows = raw.select(
         *schemas.EVENT_IDENTITY,

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from clickhaven.functions import ids as ids_mod
 from clickhaven.functions import masking, text, wire
-from clickhaven.plans.joins import join_small
 
 # Value domains the producer draws from.
 VISIT_ORIGINS = [
@@ -82,10 +81,8 @@ def events_for_ids(
         _pick(PAYMENT_TYPES, _draw(seed, "paymentType", rid, len(PAYMENT_TYPES))).alias("paymentType"),
         _pick(SHIPMENT_TYPES, _draw(seed, "shipmentType", rid, len(SHIPMENT_TYPES))).alias("shipmentType"),
     )
-    with_loc = join_small(base, codes.select(F.col("idx").alias("loc_idx"), "code"), "loc_idx")
-    with_dept = join_small(
-        with_loc, depts.select(F.col("idx").alias("dept_idx"), "dept_id", "dept_name"), "dept_idx"
-    )
+    with_loc = base.join(codes.select(F.col("idx").alias("loc_idx"), "code"), "loc_idx")
+    with_dept = with_loc.join(depts.select(F.col("idx").alias("dept_idx"), "dept_id", "dept_name"), "dept_idx")
     q, pay, ship = masking.mask_columns(
         F.col("action"), F.col("quantity"), F.col("paymentType"), F.col("shipmentType")
     )

@@ -10,6 +10,8 @@ payload):
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,6 +64,23 @@ def read_topic_stream(
     raise ValueError(f"unknown topic format {fmt!r}")
 
 
+def replay_by_arrival(messages: DataFrame, folder: str, slices: int) -> Iterator[str]:
+    """Captured messages put into a topic folder slice by slice, each of equal arrival time; gives the folder after each.
+
+    Running a stream to the end between two slices makes each a micro-batch of
+    its own. Messages without an arrival time come with the first slice.
+    """
+    at = F.unix_micros("received_at")
+    low, high = messages.agg(F.min(at), F.max(at)).first()
+    low, width = low or 0, ((high or 0) - (low or 0)) // slices + 1
+    for k in range(slices):
+        begins = F.timestamp_micros(F.lit(low + k * width))
+        ends = F.timestamp_micros(F.lit(low + (k + 1) * width))
+        inside = (F.col("received_at") >= begins) & (F.col("received_at") < ends)
+        messages.where(inside if k else F.coalesce(inside, F.lit(True))).write.mode("append").parquet(folder)
+        yield folder
+
+
 def publish(
     messages: DataFrame,
     target: str,

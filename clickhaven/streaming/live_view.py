@@ -25,14 +25,6 @@ from clickhaven.sources.views import upsert_view
 
 LIVE_TRIGGER = {"processingTime": "500 milliseconds"}
 HOUR_WINDOW = "1 hour"
-# The live state holds one row per (hour, location): small at any event
-# volume. Every state partition is committed on each micro-batch, so a few
-# dozen partitions serve any cluster; the count is fixed at the first start.
-MAX_STATE_PARTITIONS = 32
-
-
-def default_state_partitions(spark) -> int:
-    return max(1, min(spark.sparkContext.defaultParallelism, MAX_STATE_PARTITIONS))
 
 
 def hourly_window_counts(deliveries: DataFrame, watermark: str | None = None) -> DataFrame:
@@ -75,7 +67,7 @@ def start_live_hour_view(
     """Start the live view over streaming ``deliveries``; every 500 ms by default.
 
     ``state_partitions`` sets how many partitions hold the aggregation state
-    (default: the cores, at most 32). It takes effect at the first start of
+    (default: one for each core). It takes effect at the first start of
     a checkpoint; a restart keeps the recorded number.
     """
     spark = deliveries.sparkSession
@@ -86,7 +78,7 @@ def start_live_hour_view(
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**(trigger or LIVE_TRIGGER))
     )
-    partitions = state_partitions or default_state_partitions(spark)
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     # The stream copies the session's settings when it starts.
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
