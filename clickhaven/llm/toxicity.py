@@ -59,7 +59,7 @@ class _Text:
         # Places from each byte to the blank after its word, as far as patterns reach.
         self.room = np.minimum(np.repeat(self.at[1:], lengths + 1) - np.arange(self.at[-1]), 7).astype(np.uint8)
         self.first_row, self.bounds = part.first_row, part.bounds
-        self.norm = np.sqrt(sum(w * w * np.maximum(lengths + 2 - p[-1], 0) for p, w in PATTERNS))
+        self.norm = np.sqrt(sum(w * w * np.maximum(lengths + 2 - p[-1], 0) for p, w in PATTERNS)).astype(np.float32)
 
     def subsequences(self) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
         """For each pattern: hashes of the subsequence from every place, whether it fits the word, and its weight."""
@@ -135,16 +135,20 @@ class StringKernelMachine:
         kinds = np.array(kinds)
         examples = _Text(next(words.split(pa.array([b" ".join(chosen)]).cast(pa.string(), safe=False), words.NOT_BLANK)))
         landmarks = self._landmarks(chosen, kinds)
-        table = np.zeros((1 << HASH_BITS, len(landmarks)), np.float32)
         marks = _Text(next(words.split(pa.array([b" ".join(landmarks)]).cast(pa.string(), safe=False), words.NOT_BLANK)))
         owner = np.repeat(np.arange(len(landmarks)), np.diff(marks.at))
+        # Rows only for subsequences that landmarks hold; the first row stands for all others.
+        used = np.unique(np.concatenate([code[fits] for code, fits, _ in marks.subsequences()]))
+        row = np.zeros(1 << HASH_BITS, np.int32)
+        row[used] = np.arange(1, len(used) + 1)
+        table = np.zeros((len(used) + 1, len(landmarks)), np.float32)
         for code, fits, weight in marks.subsequences():
-            np.add.at(table, (code[fits], owner[fits]), weight / np.maximum(marks.norm[owner[fits]], 1))
-        between = self._similar(marks, table)
+            np.add.at(table, (row[code[fits]], owner[fits]), weight / np.maximum(marks.norm[owner[fits]], 1))
+        between = self._similar(marks, table, row)
         values, vectors = np.linalg.eigh((between + between.T) / 2)
         root = vectors / np.sqrt(np.maximum(values, 1e-2)) @ vectors.T
-        direction = root @ _squared_hinge(self._similar(examples, table) @ root, np.where(kinds > 0, 1.0, -1.0))
-        self.weights = (table @ direction).astype(np.float32)
+        direction = root @ _squared_hinge(self._similar(examples, table, row) @ root, np.where(kinds > 0, 1.0, -1.0))
+        self.weights = (table @ direction).astype(np.float32)[row]
 
     @staticmethod
     def _landmarks(chosen: list[bytes], kinds: np.ndarray) -> list[bytes]:
@@ -156,8 +160,8 @@ class StringKernelMachine:
         return [*common, *spread]
 
     @staticmethod
-    def _similar(text: _Text, table: np.ndarray) -> np.ndarray:
-        """Kernel values of each word with each landmark."""
+    def _similar(text: _Text, table: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """Kernel values of each word with each landmark. row: a subsequence's row in the table."""
         out = np.zeros((len(text.at) - 1, table.shape[1]), np.float32)
         owner = np.repeat(np.arange(len(out)), np.diff(text.at))
         for code, fits, weight in text.subsequences():
@@ -165,7 +169,7 @@ class StringKernelMachine:
             for some in np.array_split(places, len(places) // 50_000 + 1):
                 if len(some):
                     at = np.flatnonzero(np.diff(owner[some], prepend=-1))
-                    out[owner[some][at]] += weight * np.add.reduceat(table[code[some]], at, axis=0)
+                    out[owner[some][at]] += weight * np.add.reduceat(table[row[code[some]]], at, axis=0)
         return out / np.maximum(text.norm, 1)[:, None]
 
     def _calibrate(self, scores: np.ndarray, labels: np.ndarray) -> None:
