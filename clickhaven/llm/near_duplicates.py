@@ -95,9 +95,9 @@ def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _marks(hashed: DataFrame) -> np.ndarray:
     """A bitmap of fixed size with a bit for each text_hash. It may let others pass, the more the fuller it is, but loses none."""
-    rows = hashed.groupBy(F.col("text_hash").bitwiseAND(MARKS - 1).alias("place")).agg(F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(text_hash, 58) as int))")).alias("bits")).toPandas()
+    rows = hashed.groupBy(F.col("text_hash").bitwiseAND(MARKS - 1).alias("place")).agg(F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(text_hash, 58) as int))")).alias("bits")).toArrow()
     out = np.zeros(MARKS, np.int64)
-    out[rows["place"].to_numpy(int)] = rows["bits"].to_numpy(np.int64)
+    out[rows["place"].to_numpy()] = rows["bits"].to_numpy()
     return out
 
 

@@ -103,10 +103,10 @@ def context_vectors(texts: DataFrame) -> np.ndarray:
     """Context vector of each word bucket, of length one, over all rows of the one text column."""
     columns = ["seen", *(f"v{k}" for k in range(DIMENSIONS))]
     shares = texts.mapInArrow(_neighbour_sums, "bucket long, " + ", ".join(f"{c} double" for c in columns))
-    rows = shares.groupBy("bucket").agg(*(F.sum(c).alias(c) for c in columns)).toPandas()
+    rows = shares.groupBy("bucket").agg(*(F.sum(c).alias(c) for c in columns)).toArrow()
     out = np.zeros((WORD_BUCKETS, DIMENSIONS), np.float32)
-    if len(rows):
-        mean = rows[columns[1:]].to_numpy() / rows[["seen"]].to_numpy()
+    if rows.num_rows:
+        mean = np.stack([rows[c].to_numpy() for c in columns[1:]], 1) / rows["seen"].to_numpy()[:, None]
         out[rows["bucket"].to_numpy()] = mean / np.maximum(np.linalg.norm(mean, axis=1, keepdims=True), 1e-9)
     return out
 

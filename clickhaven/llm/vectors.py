@@ -118,7 +118,8 @@ def nearest_vectors(table: DataFrame, id: str, vector: str, is_query: Column, k:
 
     half = max(1, common["n"] // 2)
     distinct = kept.where("copy = 1")
-    sample = np.stack(distinct.orderBy(F.xxhash64("id"), "id").limit(TRAINING_VECTORS).select("v").toPandas()["v"])
+    sample = distinct.orderBy(F.xxhash64("id"), "id").limit(TRAINING_VECTORS).select("v").toArrow()
+    sample = _matrix(sample["v"].combine_chunks(), sample.num_rows)
     many = int(np.clip(np.sqrt(distinct.count()) / 2, 2, MAX_CENTROIDS))
     halves = centroids(sample[:, :half], many), centroids(sample[:, half:], many)
 
@@ -138,9 +139,9 @@ def nearest_vectors(table: DataFrame, id: str, vector: str, is_query: Column, k:
     blocks = -(-asking.count() // QUERY_BLOCK)
     near = None
     for number in range(blocks):
-        some = asking.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == number).toPandas()
-        if len(some):
-            block = _Block(some["query"].to_numpy(), np.stack(some["v"]), halves, sizes, share)
+        some = asking.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == number).toArrow()
+        if some.num_rows:
+            block = _Block(some["query"].to_numpy(), _matrix(some["v"].combine_chunks(), some.num_rows), halves, sizes, share)
             found = index.mapInArrow(_search(spark.sparkContext.broadcast(block), k + 1), "query long, id long, score double")
             near = found if near is None else near.unionByName(found)
     if near is None:
