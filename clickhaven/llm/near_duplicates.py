@@ -18,7 +18,7 @@ Blocks and clusters above a page's size are dealt over pages. Every page also ge
 same few heads, which connect what is alike across pages; members that stay outside
 their block's largest component are then searched in all its pages.
 
-For sets of up to 48 shingles no link can be missed. For larger ones the chance that a
+For sets of up to 30 shingles no link can be missed. For larger ones the chance that a
 link's sketches share too little is below 1e-11.
 
 Null and empty texts belong to no group but their own.
@@ -42,9 +42,9 @@ from clickhaven.llm.stored import stored
 SHINGLE = 5
 PERCENT = 75
 GROUPS = 64
-SKETCH = 64
+SKETCH = 40
 #: Least overlap of two linked sets' sketches, but for a chance below 1e-11 (binomial, SKETCH draws of PERCENT).
-SKETCH_OVERLAP = 22
+SKETCH_OVERLAP = 10
 #: A page's members together have at most about this weight: one each in blocks, and one for each shingle in clusters.
 BLOCK_PAGE, CLUSTER_PAGE = 4_096, 4_000_000
 HEADS = 32
