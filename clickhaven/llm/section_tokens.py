@@ -50,7 +50,7 @@ def section_token_counts(docs: DataFrame, id: str, text: str, sections: Column,
         for batch in batches:
             begins, ends = (batch.column(k).to_pylist() for k in (2, 3))
             total, outside, held = [], [], []
-            for found in tokens.encoder(definition.value).encode(batch.column(1), with_starts=True):
+            for found in tokens.encoder(definition.value, with_starts=True).encode(batch.column(1)):
                 for k in range(len(found.bounds) - 1):
                     at = found.starts[found.bounds[k] : found.bounds[k + 1]]
                     b, e = np.array(begins[found.first_row + k], np.int64), np.array(ends[found.first_row + k], np.int64)

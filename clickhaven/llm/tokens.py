@@ -18,14 +18,14 @@ from clickhaven.llm import words
 #: A worker forgets its pieces beyond this number; they are then encoded again when met.
 REMEMBERED = 3_000_000
 
-_ENCODERS: dict[int, PieceEncoder] = {}
+_ENCODERS: dict[tuple[int, bool], PieceEncoder] = {}
 
 
-def encoder(definition: str) -> PieceEncoder:
-    """The worker's encoder for a tokenizer file's content."""
-    key = zlib.crc32(definition.encode())
+def encoder(definition: str, with_starts: bool = False) -> PieceEncoder:
+    """The worker's encoder for a tokenizer file's content. with_starts: whether it keeps where tokens start."""
+    key = zlib.crc32(definition.encode()), with_starts
     if key not in _ENCODERS:
-        _ENCODERS[key] = PieceEncoder(definition)
+        _ENCODERS[key] = PieceEncoder(definition, with_starts)
     return _ENCODERS[key]
 
 
@@ -40,10 +40,10 @@ class Encoded:
 
 
 class PieceEncoder:
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, with_starts: bool) -> None:
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer, self.with_starts = Tokenizer.from_str(definition), with_starts
         self._forget()
 
     def _forget(self) -> None:
@@ -54,26 +54,28 @@ class PieceEncoder:
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
         if len(self.hashes) > REMEMBERED:
             self._forget()
-        found = self.tokenizer.encode_batch(pieces, add_special_tokens=False)
+        encode = self.tokenizer.encode_batch if self.with_starts else self.tokenizer.encode_batch_fast
+        found = encode(pieces, add_special_tokens=False)
         count = np.fromiter(map(len, found), np.int64, len(found))
         total = int(count.sum())
         while self.used + total > len(self.ids):
             self.ids, self.offsets = np.concatenate([self.ids, self.ids]), np.concatenate([self.offsets, self.offsets])
         self.ids[self.used : self.used + total] = [i for f in found for i in f.ids]
-        self.offsets[self.used : self.used + total] = [o[0] for f in found for o in f.offsets]
+        if self.with_starts:
+            self.offsets[self.used : self.used + total] = [o[0] for f in found for o in f.offsets]
         place = np.searchsorted(self.hashes, hashes)
         self.at = np.insert(self.at, place, self.used + np.cumsum(count) - count)
         self.count = np.insert(self.count, place, count)
         self.hashes = np.insert(self.hashes, place, hashes)
         self.used += total
 
-    def encode(self, texts: pa.Array, with_starts: bool = False):
+    def encode(self, texts: pa.Array):
         """``Encoded`` for slice after slice of the texts. Null counts as empty."""
         for part in words.split(texts, words.NOT_BLANK, lower=False):
             distinct, first, back = np.unique(part.hashes, return_index=True, return_inverse=True)
-            known = np.isin(distinct, self.hashes, assume_unique=True)
-            if len(self.hashes) > REMEMBERED:
-                known[:] = False
+            known = np.zeros(len(distinct), bool)
+            if 0 < len(self.hashes) <= REMEMBERED:
+                known = self.hashes[np.minimum(np.searchsorted(self.hashes, distinct), len(self.hashes) - 1)] == distinct
             if not known.all():
                 data = part.data.tobytes()
                 spans = zip(part.starts[first[~known]].tolist(), part.ends[first[~known]].tolist(), strict=True)
@@ -85,7 +87,7 @@ class PieceEncoder:
             source = np.repeat(self.at[where] - (ends - count), count) + np.arange(total)
             bounds = np.concatenate([[0], ends])[part.bounds]
             starts = None
-            if with_starts:
+            if self.with_starts:
                 characters = np.concatenate([[0], np.cumsum((part.data & 0xC0) != 0x80)])
                 texts_at = np.repeat(characters[part.offsets[:-1]], np.diff(part.bounds))
                 starts = np.repeat(characters[part.starts] - texts_at, count) + self.offsets[source]
