@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from clickhaven import schemas
 from clickhaven.functions.calendar import MAX_MS_EXCLUSIVE as MAX_TIMESTAMP_MS_EXCLUSIVE
 from clickhaven.functions.calendar import MIN_MS as MIN_TIMESTAMP_MS
+from clickhaven.functions.calendar import floor_div
+from clickhaven.functions.ids import TICKS_PER_MS, UUID_EPOCH_OFFSET_TICKS
 
 INT32_MIN, INT32_MAX = -2_147_483_648, 2_147_483_647
 
@@ -119,6 +121,39 @@ def reject_reason(payload: Column, parsed: Column, ts: Column, location: Column,
     )
 
 
+def with_repaired(df: DataFrame, payload: str, repaired: str) -> DataFrame:
+    """Add ``repaired``: the message with the faults mended that leave its values known.
+
+    An integer key that holds digits as text gets the integer. A missing or
+    impossible timestamp becomes the producer's clock in ``transactionId``. The
+    result has the wire keys only; it is NULL where the payload isn't one JSON
+    object or an integer key holds anything else.
+    """
+    df = df.withColumn(_WRAPPED, _wrapped_parse(payload))
+    sound = _is_object_payload(F.col(payload))
+    values = {}
+    for field in schemas.WIRE.fields:
+        path = f"{_OBJ}.{field.name}"
+        kind = _kind(path)
+        value = F.to_json(F.expr(f"variant_get({_WRAPPED}, '{path}', 'variant')"))
+        if field.dataType.simpleString() != "string":
+            # JSON allows no leading zeros.
+            digits = F.regexp_replace(F.regexp_extract(value, r'^"(-?[0-9]+)"$', 1), r"^(-?)0+(?=[0-9])", "$1")
+            value = F.when(kind == "BIGINT", value).when((kind == "STRING") & (digits != ""), digits)
+            sound = sound & (kind.isNull() | (kind == "VOID") | value.isNotNull())
+        values[field.name] = value
+    df = df.select("*", F.inline(F.array(F.struct(sound.alias("__sound"), F.struct(*[v.alias(k) for k, v in values.items()]).alias("__values")))))
+    found = {k: F.col(f"__values.{k}") for k in values}
+    sent, ticks = found["timestamp"].try_cast("long"), found["transactionId"].try_cast("long")
+    impossible = (sent < MIN_TIMESTAMP_MS) | (sent >= MAX_TIMESTAMP_MS_EXCLUSIVE)
+    clock = floor_div(ticks - F.lit(UUID_EPOCH_OFFSET_TICKS), TICKS_PER_MS).cast("string")
+    usable = ticks >= F.lit(UUID_EPOCH_OFFSET_TICKS)
+    found["timestamp"] = F.when((found["timestamp"].isNull() | impossible) & usable, clock).otherwise(found["timestamp"])
+    members = [F.concat(F.lit(f'"{k}":'), v) for k, v in found.items()]
+    text = F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+    return df.withColumn(repaired, F.when(F.col("__sound"), text)).drop(_WRAPPED, "__sound", "__values")
+
+
 # --- encoding -------------------------------------------------------------
 
 # Characters below U+0020 are written as \u00xx with lower-case hex digits.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickhaven import schemas
-from clickhaven.functions import calendar, wire
+from clickhaven.functions import calendar, ids, wire
 from clickhaven.operators import (
     arrival,
     counts,
@@ -23,9 +23,11 @@ from clickhaven.operators import (
     lag,
     quality,
     redelivery,
+    sales,
     synthetic,
+    traffic,
 )
-from clickhaven.plans import refresh, serving
+from clickhaven.plans import curation, recovery, refresh, serving
 from clickhaven.sources import raw_table, topic, views
 from clickhaven.sources.tables import (
     read_departments,
@@ -35,7 +37,7 @@ from clickhaven.sources.tables import (
     read_raw_events,
     table_path,
 )
-from clickhaven.storage import new_run_dir, path_exists, remove_own
+from clickhaven.storage import checkpointed, new_run_dir, path_exists, remove_own
 from clickhaven.streaming import ingest as stream_ingest
 from clickhaven.streaming import live_view
 
@@ -130,16 +132,29 @@ def raw_ingest_stream(spark: SparkSession, tables_dir: str, zone: str = "UTC") -
 def raw_ingest_backfill(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> DataFrame:
     """Load the whole captured topic into a raw table and a quarantine in one batch."""
     run = new_run_dir(spark, "raw_ingest_backfill")
+    _store_deliveries(spark, read_messages(spark, tables_dir), run, zone)
+    return read_raw(spark, f"{run}/raw")
+
+
+def _store_deliveries(spark: SparkSession, messages: DataFrame, run: str, zone: str = "UTC") -> None:
+    """Write valid deliveries to ``raw`` and the others, with their reason, to ``rejects`` in the folder ``run``."""
     # Decoded once into the shared folder; only rejected deliveries keep their payload.
     payload = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
-    decoded = ingest.decode_messages(read_messages(spark, tables_dir))
+    decoded = ingest.decode_messages(messages)
     staged = f"{run}/staged"
     ingest.to_raw_rows(decoded, zone, F.col("msg_offset"), F.col("received_at"), payload, F.col("reason")).write.parquet(staged)
     rows = spark.read.parquet(staged)
     raw_table.write_raw(ingest.valid_deliveries(rows).select(*schemas.RAW_COLUMNS), f"{run}/raw", mode="overwrite", cluster=True)
     ingest.rejected_deliveries(rows).write.mode("overwrite").parquet(f"{run}/rejects")
     remove_own(spark, staged)
-    return read_raw(spark, f"{run}/raw")
+
+
+def reject_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the topic, then repair what was rejected and append it to the raw table; returns the recovered rows."""
+    run = new_run_dir(spark, "reject_recovery")
+    _store_deliveries(spark, read_messages(spark, tables_dir), run)
+    rejects = spark.read.schema(schemas.REJECTS).parquet(f"{run}/rejects")
+    return recovery.recover_rejects(spark, rejects, f"{run}/raw", f"{run}/recovered", f"{run}/quarantine")
 
 
 def payload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,6 +277,35 @@ def raw_read_by_period(
     return raw_table.read_raw_by_days(spark, path, first, last).select(*RAW_ID_FIRST)
 
 
+def curated_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a clean event table for analysis, and a quarantine of the events that can't be part of it."""
+    run = new_run_dir(spark, "curated_events")
+    raw, locations = read_raw_events(spark, tables_dir), read_locations(spark, tables_dir)
+    departments = read_departments(spark, tables_dir)
+    return curation.store_curated(spark, raw, locations, departments, f"{run}/clean", f"{run}/quarantine")
+
+
+# --- reports ----------------------------------------------------------------
+
+
+def shop_funnel_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.shop_funnel(read_raw_events(spark, tables_dir))
+
+
+def best_sellers_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.best_sellers(read_raw_events(spark, tables_dir))
+
+
+def traffic_baseline_day(
+    spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2023, 10, 1), last: dt.date = dt.date(2025, 3, 31)
+) -> DataFrame:
+    return traffic.traffic_baseline(read_raw_events(spark, tables_dir), read_locations(spark, tables_dir), first, last)
+
+
+def load_forecast_day(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date(2025, 3, 1)) -> DataFrame:
+    return traffic.load_forecast(read_raw_events(spark, tables_dir), read_locations(spark, tables_dir), cutoff)
+
+
 # --- batch views ------------------------------------------------------------
 
 
@@ -308,6 +352,23 @@ def incremental_view_refresh(
     return refresh.refresh_days(spark, read_raw_events(spark, tables_dir), f"{run}/views", first, last)
 
 
+# From then on, arriving events are new to the stored views, or belong to the live view.
+HANDOVER = dt.datetime(2025, 1, 15, 12, tzinfo=dt.timezone.utc)
+
+
+def standing_view_refresh(spark: SparkSession, tables_dir: str, since: dt.datetime = HANDOVER) -> DataFrame:
+    """Store the views of the events ingested before ``since``, refresh them with the later ones, and compare."""
+    path = f"{new_run_dir(spark, 'standing_view_refresh')}/views"
+    raw = read_raw_events(spark, tables_dir)
+    known = raw.where(ids.ingested_ms(F.col("event_id")) < int(since.timestamp() * 1000))
+    before = checkpointed(refresh.refresh_views(spark, known, path)).withColumnRenamed("count", "previous_count")
+    refresh.refresh_since(spark, raw, path, since)
+    after = refresh.read_all_views(spark, path)
+    keys = ["grain", "year", "month", "day", "hour", "location"]
+    same = [after[k].eqNullSafe(before[k]) for k in keys]
+    return after.join(before, same, "left").select(*[after[k] for k in keys], "previous_count", "count")
+
+
 # Stored day view before, fresh rows from: the example upsert splits history here.
 UPSERT_STORED_BEFORE = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 UPSERT_FRESH_FROM = (2024, 6)
@@ -419,6 +480,20 @@ def hour_count_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.reconcile_hourly(raw, live)
 
 
+def lambda_end_to_end(spark: SparkSession, tables_dir: str, handover: dt.datetime = HANDOVER) -> DataFrame:
+    """Event counts at every grain: batch views of what arrived before ``handover``, the live view of the rest."""
+    run = new_run_dir(spark, "lambda_end_to_end")
+    messages = read_messages(spark, tables_dir)
+    later = F.col("received_at") >= F.timestamp_seconds(F.lit(int(handover.timestamp())))
+    _store_deliveries(spark, messages.where(~later), run)
+    ingest.payload_rejects(messages.where(later)).write.mode("append").parquet(f"{run}/rejects")
+    batch = refresh.refresh_views(spark, read_raw(spark, f"{run}/raw"), f"{run}/views")
+    arriving = topic.read_topic_stream(spark, table_path(tables_dir, "event_messages"), "parquet").where(later)
+    live_view.start_live_hour_view(arriving, f"{run}/live", f"{run}/checkpoint", trigger=AVAILABLE_NOW).awaitTermination()
+    live = counts.roll_up(views.read_view(spark, f"{run}/live", "hour"))
+    return serving.both_sides(batch, live)
+
+
 # --- generation -------------------------------------------------------------
 
 

@@ -70,7 +70,7 @@ def location_counts(rows: DataFrame, grain: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
 
 
-def roll_up(hourly: DataFrame) -> DataFrame:
+def roll_up(hourly: DataFrame, measures: tuple[str, ...] = ("count",)) -> DataFrame:
     """The four grains from an hourly view, as one table told apart by ``grain``.
 
     The coarser grains sum already-aggregated hourly rows with one grouping
@@ -86,7 +86,7 @@ def roll_up(hourly: DataFrame) -> DataFrame:
         "month",
         "day",
         "location",
-    ).agg(F.sum("count").cast("long").alias("count"), F.grouping_id().alias("_gid"))
+    ).agg(*[F.sum(m).cast("long").alias(m) for m in measures], F.grouping_id().alias("_gid"))
     # grouping_id bits follow (year, month, day, location): day set -> 0, month -> 2, year -> 6
     grain = (
         F.when(F.col("_gid") == 0, F.lit("day"))
@@ -100,9 +100,9 @@ def roll_up(hourly: DataFrame) -> DataFrame:
         "day",
         F.lit(None).cast("int").alias("hour"),
         "location",
-        "count",
+        *measures,
     )
-    fine = hourly.select(F.lit("hour").alias("grain"), "year", "month", "day", "hour", "location", "count")
+    fine = hourly.select(F.lit("hour").alias("grain"), "year", "month", "day", "hour", "location", *measures)
     return fine.unionByName(coarse)
 
 

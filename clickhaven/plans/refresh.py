@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickhaven import schemas
+from clickhaven.functions import ids
 from clickhaven.operators import counts
 from clickhaven.sources import views
 from clickhaven.sources.raw_table import stored_days_predicate
@@ -82,6 +83,18 @@ def refresh_views(spark: SparkSession, raw: DataFrame, views_dir: str) -> DataFr
     return read_all_views(spark, views_dir)
 
 
+def refresh_since(spark: SparkSession, raw: DataFrame, views_dir: str, since: dt.datetime) -> None:
+    """Bring the stored views up to date with the raw rows ingested at or after ``since``.
+
+    Every key with such a row, however old its hour, gets its count over all
+    raw rows; other stored rows stay. Doing it again changes nothing.
+    """
+    new = ids.ingested_ms(F.col("event_id")) >= int(since.timestamp() * 1000)
+    hourly = raw.groupBy(*schemas.GRAIN_KEYS["hour"]).agg(F.count(F.lit(1)).alias("count"), F.count_if(new).alias("new"))
+    touched = counts.roll_up(checkpointed(hourly), ("count", "new")).where(F.col("new") > 0)
+    store_views(spark, views_dir, touched)
+
+
 def incremental_views(raw: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """View rows that a refresh of stored days [first, last] touches, with full totals.
 

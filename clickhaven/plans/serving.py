@@ -61,3 +61,14 @@ def reconcile_hourly(batch_rows: DataFrame, live_rows: DataFrame) -> DataFrame:
     )
     sums = tagged.groupBy(*HOUR_KEYS).agg(F.sum("b").alias("batch_count"), F.sum("l").alias("live_count"))
     return sums.filter(F.col("batch_count") != F.col("live_count"))
+
+
+def both_sides(batch: DataFrame, live: DataFrame) -> DataFrame:
+    """Counts of every grain's keys in the batch views and in the live view, 0 where a side has none, and their sum."""
+    keys = ["grain", "year", "month", "day", "hour", "location"]
+    none = F.lit(0).cast("long")
+    sides = batch.select(*keys, F.col("count").alias("batch_count"), none.alias("live_count")).unionByName(
+        live.select(*keys, none.alias("batch_count"), F.col("count").alias("live_count"))
+    )
+    summed = sides.groupBy(*keys).agg(F.sum("batch_count").alias("batch_count"), F.sum("live_count").alias("live_count"))
+    return summed.withColumn("count", F.col("batch_count") + F.col("live_count"))
