@@ -3,6 +3,7 @@
     python -m clickhaven run JOB TABLES_DIR [--out PATH] [--show N]
     python -m clickhaven live TOPIC VIEW_DIR CHECKPOINT_DIR [--format F] [--option K=V ...]
     python -m clickhaven ingest TOPIC RAW_DIR REJECTS_DIR CHECKPOINT_DIR [--format F] [--option K=V ...]
+    python -m clickhaven refresh RAW_DIR VIEWS_DIR [--since TIME]
     python -m clickhaven produce TABLES_DIR TOPIC CHECKPOINT_DIR [--rate N] [--seed S] [--format F] [--option K=V ...]
 
 ``run`` executes one batch job and writes its result as Parquet to PATH (or
@@ -12,7 +13,11 @@ second. Both run until stopped (or, with ``--once``, until what is
 available is processed) and resume from their checkpoint. TOPIC is a
 Kafka topic (``--format kafka`` with ``--option kafka.bootstrap.servers=...``),
 a folder of JSON-lines files (``text``) or a captured Parquet log
-(``parquet``). ``produce`` publishes generated events (regions and
+(``parquet``). ``live --watermark "2 hours"`` drops later events to bound its
+state, and ``ingest --zone`` names the zone of the stored calendar parts.
+``refresh`` brings the stored batch views up to date with the raw table:
+all of them, or only the keys with events ingested since TIME (ISO 8601,
+UTC unless it names an offset). ``produce`` publishes generated events (regions and
 departments from TABLES_DIR) at N per second until stopped. The session
 comes from the usual Spark configuration.
 """
@@ -20,13 +25,15 @@ comes from the usual Spark configuration.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from pyspark.sql import SparkSession
 
 from clickhaven import jobs
+from clickhaven.plans import refresh
 from clickhaven.sources import topic
-from clickhaven.sources.tables import read_departments, read_locations
+from clickhaven.sources.tables import read_departments, read_locations, read_raw
 from clickhaven.streaming import ingest as stream_ingest
 from clickhaven.streaming import live_view, producer
 
@@ -47,6 +54,11 @@ def _options(pairs: list[str]) -> dict[str, str]:
     return out
 
 
+def _instant(text: str) -> dt.datetime:
+    time = dt.datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=dt.timezone.utc)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m clickhaven", description="Shop clickstream jobs on Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -66,6 +78,15 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--format", default="kafka", choices=["kafka", "text", "parquet"])
         p.add_argument("--option", action="append", default=[], help="source option KEY=VALUE")
         p.add_argument("--once", action="store_true", help="process what is available, then stop")
+        if name == "live":
+            p.add_argument("--watermark", help="drop events later than this, for example '2 hours'")
+        else:
+            p.add_argument("--zone", default="UTC", help="time zone of the stored calendar parts")
+
+    views = sub.add_parser("refresh", help="bring the stored batch views up to date")
+    views.add_argument("raw_dir")
+    views.add_argument("views_dir")
+    views.add_argument("--since", type=_instant, help="only keys with events ingested since then")
 
     produce = sub.add_parser("produce", help="publish generated events until stopped")
     produce.add_argument("tables_dir")
@@ -88,6 +109,13 @@ def main(argv: list[str] | None = None) -> None:
         else:
             result.show(args.show, truncate=False)
         return
+    if args.command == "refresh":
+        raw = read_raw(spark, args.raw_dir)
+        if args.since:
+            refresh.refresh_since(spark, raw, args.views_dir, args.since)
+        else:
+            refresh.refresh_views(spark, raw, args.views_dir)
+        return
     if args.command == "produce":
         producer.start_producer(
             spark,
@@ -104,10 +132,10 @@ def main(argv: list[str] | None = None) -> None:
     deliveries = topic.read_topic_stream(spark, args.topic, args.format, options=_options(args.option))
     trigger = {"availableNow": True} if args.once else None
     if args.command == "live":
-        live_view.start_live_hour_view(deliveries, args.view_dir, args.checkpoint_dir, trigger).awaitTermination()
+        live_view.start_live_hour_view(deliveries, args.view_dir, args.checkpoint_dir, trigger, args.watermark).awaitTermination()
         return
     queries = stream_ingest.start_stream_ingest(
-        deliveries, args.raw_dir, args.rejects_dir, args.checkpoint_dir, trigger=trigger
+        deliveries, args.raw_dir, args.rejects_dir, args.checkpoint_dir, args.zone, trigger=trigger
     )
     if args.once:
         queries.await_available()

@@ -34,3 +34,15 @@ def test_live_command_resumes_from_its_checkpoint(spark, tmp_path):
     main(command)
     main(command)
     assert views.read_view(spark, view, "hour").agg(F.sum("count")).first()[0] == 2 * first > 0
+
+
+def test_refresh_command_keeps_stored_views(spark, tmp_path):
+    import os
+
+    from clickhaven.plans import refresh
+
+    raw, views = os.path.join(data_dir("sf0.001"), "raw_events.parquet"), str(tmp_path / "views")
+    main(["refresh", raw, views])
+    first = sorted(map(str, refresh.read_all_views(spark, views).collect()))
+    main(["refresh", raw, views, "--since", "2025-01-15T12:00"])
+    assert first and sorted(map(str, refresh.read_all_views(spark, views).collect())) == first
