@@ -96,5 +96,7 @@ def section_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed, by given rules and by those mined from their verdicts."""
-    return urls.url_verdicts(table(spark, tables_dir, "pages"), "page_id", "url", URL_RULES)
+    """Whether each page's URL is allowed, by given rules and by those mined from labels: toxic and poor documents are to be blocked."""
+    bad = (F.col("toxic") == 1) | (F.col("quality") == 0)
+    labels = table(spark, tables_dir, "labels").select(F.col("doc_id").alias("number"), F.when(bad, "block").otherwise("allow").alias("verdict"))
+    return urls.url_verdicts(table(spark, tables_dir, "pages"), "page_id", "url", URL_RULES, labels)

@@ -1,8 +1,10 @@
 """URL filtering by host and path rules, extended by mined association rules.
 
-Given rules judge the URLs they fit. From those verdicts FP-growth mines which
-combinations of URL tokens (host labels and path segments) go with a verdict, and
-rules of enough support and confidence judge the remaining URLs. Mined rules are
+Given rules judge the URLs they fit, and only those. From pages whose document is
+labelled FP-growth mines which combinations of URL tokens (host labels and path
+segments) go with a verdict, and rules of enough support and confidence judge the
+remaining URLs. A URL names its document by the number that ends its path; tokens
+leave numbers out, so no rule can learn a document by heart. Mined rules are
 matched through an inverted index from token to rule, once for each distinct set of
 tokens that rules know, so a host with a third of all URLs costs no more than any
 other. Everything runs on DataFrame operations.
@@ -39,6 +41,11 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
+def document_number(path: Column) -> Column:
+    """The number that is a path's last segment, whatever file ending or slash follows; null without one."""
+    return F.regexp_extract(path, r"/([0-9]+)(?:\.[^/]*)?/?$", 1).try_cast("long")
+
+
 def url_tokens(host: Column, path: Column) -> Column:
     """Distinct host labels and path segments, marked as such. Numbers in paths count as one token."""
     labels = F.transform(F.split(host, r"\."), lambda x: F.concat(F.lit("host:"), x))
@@ -62,13 +69,15 @@ def url_verdicts(
     id: str,
     url: str,
     rules: dict[str, str],
+    labels: DataFrame,
     default: str = "allow",
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """``id``, host, path, rule and verdict for every row of ``pages``.
 
-    rules: verdict of each rule, such as {"example.com/en/": "block"}. Where none
+    rules: verdict of each rule, such as {"example.com/en/": "block"}. labels:
+    ``number`` and verdict of the documents that are labelled. Where no given rule
     fits, the mined rule of highest confidence decides (then support, then fewest
     tokens), and without one ``default``. Null URLs have an empty host and path.
     """
@@ -77,7 +86,8 @@ def url_verdicts(
     judged = parts.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
     by_rule = F.coalesce(*(F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()), F.lit(None)) if rules else F.lit(None).cast("string")
     judged = judged.withColumn("given", by_rule).withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
-    mined = stored(mined_rules(judged.where("given is not null").select("tokens", F.col("given").alias("verdict")), min_support, min_confidence), "url-rules")
+    examples = judged.select("tokens", document_number(F.col("path")).alias("number")).join(labels, "number").select("tokens", "verdict")
+    mined = stored(mined_rules(examples, min_support, min_confidence), "url-rules")
 
     # Tokens in mined rules: each has at least min_support, so their number is bounded.
     index = mined.select("rule_id", F.explode("tokens").alias("token"), F.size("tokens").alias("needs"), "verdict", "confidence", "support")

@@ -74,16 +74,27 @@ def test_url_rules_and_mined_rules(spark):
         ("http://WWW.Example.com/en/1?x=/fr/", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
         ("https://a.example.com/en/#top", "a.example.com", "/en/", "example.com/en/", "block"),
         ("https://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
-        ("x://a.net?q", "a.net", "", None, "block"),  # as every judged URL of that domain
+        ("x://a.net?q", "a.net", "", None, "block"),  # as every labelled page of that domain
         ("no scheme", "", "", None, "allow"),
         (None, "", "", None, "allow"),
         ("http://a.org/fr/2", "a.org", "/fr/2", None, "block"),
     ]
     more = [(f"http://h{k}.net/fr/{k}",) for k in range(50)]
     table = spark.createDataFrame([(k, c[0], "x") for k, c in enumerate(cases + more)], "page_id long, url string, host string")
-    found = urls.url_verdicts(table, "page_id", "url", queries.URL_RULES).where(f"page_id < {len(cases)}").orderBy("page_id").collect()
+    labels = spark.createDataFrame([(k, "block") for k in range(3, 50)], "number long, verdict string")
+    found = urls.url_verdicts(table, "page_id", "url", queries.URL_RULES, labels).where(f"page_id < {len(cases)}").orderBy("page_id").collect()
     assert [tuple(r)[1:] for r in found] == [c[1:] for c in cases]
-    assert urls.url_verdicts(table.limit(0), "page_id", "url", queries.URL_RULES).count() == 0
+    assert urls.url_verdicts(table.limit(0), "page_id", "url", queries.URL_RULES, labels).count() == 0
+
+
+def test_labels_and_not_given_rules_teach_url_rules(spark):
+    good = [f"https://h{k}.net/{'fr' if k % 2 else 'en'}/{k}{('', '/', '.html', '?x=1')[k % 4]}" for k in range(40)]
+    bad = [f"https://bad.org/de/{k}" for k in range(40, 60)]
+    table = spark.createDataFrame(list(enumerate([*good, *bad, "https://bad.org/de/900", "https://new.net/en/901"])), "page_id long, url string")
+    labels = spark.createDataFrame([(k, "allow" if k < 40 else "block") for k in range(60)], "number long, verdict string")
+    found = urls.url_verdicts(table, "page_id", "url", {"net/fr/": "block"}, labels)
+    verdict = {r["page_id"]: r["verdict"] for r in found.collect()}
+    assert verdict == {k: "block" if (k < 40 and k % 2) or 40 <= k <= 60 else "allow" for k in range(62)}
 
 
 def test_pipeline_keeps_the_columns_and_clean_documents(spark):
