@@ -32,7 +32,7 @@ def _fold(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds, F.lit(-1))
 
 
-def _word_tokenizer() -> str:
+def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
@@ -80,19 +80,19 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place and checksum in the corpus's token files, read back from them."""
     path = f"{storage.new_run_dir(spark, 'token-files')}/files"
-    token_files.write_token_files(table(spark, tables_dir, "documents"), "doc_id", "text", _word_tokenizer(), END_ID, path)
+    token_files.write_token_files(table(spark, tables_dir, "documents"), "doc_id", "text", word_tokenizer(), END_ID, path)
     return token_files.read_token_files(spark, path).withColumnRenamed("id", "doc_id")
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where every document's byte tokens go in training sequences of several lengths."""
-    return packing.packed_sequences(table(spark, tables_dir, "documents"), "doc_id", F.octet_length("text") + 1)
+    """Every document's token ids and where they go in training sequences of several lengths."""
+    return packing.packed_sequences(table(spark, tables_dir, "documents"), "doc_id", "text", word_tokenizer(), END_ID)
 
 
 def section_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, and of each of its sections of 2,000 characters."""
     sections = section_tokens.windows(F.col("text"), SECTION_CHARACTERS)
-    return section_tokens.section_token_counts(table(spark, tables_dir, "documents"), "doc_id", "text", sections, _word_tokenizer())
+    return section_tokens.section_token_counts(table(spark, tables_dir, "documents"), "doc_id", "text", sections, word_tokenizer())
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickhaven.llm import contamination, near_duplicates, packing, quality, toxicity
-from clickhaven.llm.queries import GOOD_FROM, TOXIC_FROM, table
+from clickhaven.llm.queries import END_ID, GOOD_FROM, TOXIC_FROM, table, word_tokenizer
 from clickhaven.llm.scoring import with_probability
 from clickhaven.llm.stored import stored
 
@@ -43,8 +43,8 @@ def cut_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each document's byte tokens go in training sequences."""
-    return packing.packed_sequences(docs, "doc_id", F.octet_length("text") + 1)
+    """Each document's token ids and where they go in training sequences."""
+    return packing.packed_sequences(docs, "doc_id", "text", word_tokenizer(), END_ID)
 
 
 STAGES = [

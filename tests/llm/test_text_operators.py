@@ -168,14 +168,22 @@ def test_token_files_and_sections_equal_whole_encoding(spark, tmp_path, tokenize
         assert [s["n_tokens"] for s in row["sections"]] == [sum(s["begin"] <= b < s["end"] for b in begins) for s in row["sections"]]
 
 
-def test_packing_places_every_token_once(spark):
-    docs = documents(spark, ODD_TEXTS + sentences(8, 200))
-    rows = packing.packed_sequences(docs, "doc_id", F.octet_length("text") + 1, (64, 128, 512)).collect()
-    total, used = {}, {}
-    for r in rows:
-        total[r["doc_id"]] = total.get(r["doc_id"], 0) + r["n_tokens"]
+@pytest.mark.parametrize("block", [packing.BLOCK_TOKENS, 1000])
+def test_packing_places_every_token_once(spark, monkeypatch, tokenizer_path, block):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "BLOCK_TOKENS", block)
+    monkeypatch.setattr(packing, "BATCH_PIECES", 7)
+    texts = ODD_TEXTS + sentences(8, 200)
+    rows = packing.packed_sequences(documents(spark, texts), "doc_id", "text", tokenizer_path, 2, (64, 128, 512)).collect()
+    whole = Tokenizer.from_file(tokenizer_path).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    ids, used = {}, {}
+    for r in sorted(rows, key=lambda r: (r["doc_id"], r["text_start"])):
+        own = ids.setdefault(r["doc_id"], [])
+        assert (r["text_start"], r["n_tokens"]) == (len(own), len(r["token_ids"]))
+        own += r["token_ids"]
         used.setdefault((r["sequence_id"], r["sequence_length"]), []).append((r["sequence_start"], r["n_tokens"]))
-    assert total == {k: len((t or "").encode()) + 1 for k, t in enumerate(ODD_TEXTS + sentences(8, 200))}
+    assert ids == {k: [*found.ids, 2] for k, found in enumerate(whole)}
     for (_, length), parts in used.items():
         parts.sort()
         assert [s for s, _ in parts] == [sum(n for _, n in parts[:k]) for k in range(len(parts))]
