@@ -10,6 +10,10 @@ Only words that the benchmark uses have symbols of their own. All others are
 boundaries no passage can cross, and stretches between boundaries that are too short
 for any window stay out of the index, which loses no occurrence.
 
+A large benchmark is dealt to parts, and the texts are searched for one part after
+another. Only one part's windows are in memory at a time, and what earlier parts found
+travels with each text, so the result is that of one search for all.
+
 Null and empty texts have no words and no hits. Items without words are never found.
 Items without an id mark words but are not named; of repeated ids one is named.
 """
@@ -18,21 +22,27 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickhaven import storage
 from clickhaven.llm import words
 from clickhaven.llm.fm_index import FmIndex
+from clickhaven.llm.stored import stored
 
 WINDOW = 10
 SHARD_SYMBOLS = 1 << 20
 SHARD_BYTES = 64 << 20
-#: All windows go to every task, so a larger benchmark has to be searched in parts.
-MAX_BENCHMARK_BYTES = 64 << 20
+#: Text in a part of the benchmark, on average. All of a part's windows go to every task.
+PART_BYTES = 16 << 20
 _BOUNDARY = 1
+#: What earlier parts found in a text: ids of items, and four numbers for each run of words hit (first word, word after the last, first byte, byte after the last).
+_EARLIER = {"__items": "array<string>", "__runs": "array<long>"}
 
 
 @dataclass
@@ -47,21 +57,37 @@ class Phrases:
     items: list[str | None]
 
 
-def phrases(items: DataFrame, id: str, text: str, window: int = WINDOW) -> Phrases:
-    size = items.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; search it in parts of at most {MAX_BENCHMARK_BYTES}")
-    table = items.select(F.col(id).cast("string").alias("id"), F.col(text).alias("text")).toArrow()
+@dataclass
+class Benchmark:
+    """Items in parts of bounded size; the windows of each are made when its turn comes."""
+
+    parts: list[DataFrame]
+    window: int
+
+    def __iter__(self) -> Iterator[Phrases]:
+        return (_phrases(part.toArrow(), self.window) for part in self.parts)
+
+
+def phrases(items: DataFrame, id: str, text: str, window: int = WINDOW) -> Benchmark:
+    rows = items.select(F.col(id).cast("string").alias("id"), F.col(text).alias("text"))
+    n = -(-(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES)
+    if n <= 1:
+        return Benchmark([rows], window)
+    dealt = stored(rows.distinct().withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(n))).repartition("part"), "benchmark-parts")
+    return Benchmark([dealt.where(F.col("part") == k).select("id", "text") for k in range(n)], window)
+
+
+def _phrases(table: pa.Table, window: int) -> Phrases:
     parts = list(words.split(table["text"], words.LETTERS_AND_DIGITS))
     vocabulary = np.unique(np.concatenate([p.hashes for p in parts])) if parts else np.zeros(0, np.uint64)
-    rows, owner = [np.zeros((0, window), np.int64)], [np.zeros(0, np.int64)]
+    rows, owner = [np.zeros((0, window), np.int32)], [np.zeros(0, np.int64)]
     for part in parts:
-        symbols = np.searchsorted(vocabulary, part.hashes) + _BOUNDARY + 1
+        symbols = (np.searchsorted(vocabulary, part.hashes) + _BOUNDARY + 1).astype(np.int32)
         for k, (begin, end) in enumerate(zip(part.bounds[:-1], part.bounds[1:], strict=True)):
             if end - begin >= window:
                 found = np.lib.stride_tricks.sliding_window_view(symbols[begin:end], window)
             elif end > begin:
-                found = np.concatenate([np.zeros(window - (end - begin), np.int64), symbols[begin:end]])[None]
+                found = np.concatenate([np.zeros(window - (end - begin), np.int32), symbols[begin:end]])[None]
             else:
                 continue
             rows.append(found)
@@ -106,28 +132,43 @@ class Shard:
         opens = np.flatnonzero(np.diff(stretch[kept], prepend=-1))
         begins = part.starts - part.offsets[row]
         ends = part.ends - part.offsets[row]
-        columns = [at[kept] + _BOUNDARY + 1, row[kept] + part.first_row + self.rows, begins[kept], ends[kept]]
+        word = np.arange(len(row)) - part.bounds[row]
+        columns = [at[kept] + _BOUNDARY + 1, row[kept] + part.first_row + self.rows, word[kept], begins[kept], ends[kept]]
         self.kept.append(tuple(np.insert(c, opens, _BOUNDARY if k == 0 else c[opens]) for k, c in enumerate(columns)))
         self.symbols += len(kept)
 
-    def hits(self) -> tuple[np.ndarray, np.ndarray, dict[int, list[str]], dict[int, list[tuple[int, int]]]]:
-        """Of each row: words, words hit, ids of items found, and spans of bytes to remove."""
+    def hits(self) -> tuple[np.ndarray, np.ndarray, dict[int, list[str]], dict[int, list[tuple[int, ...]]]]:
+        """Of each row: words, words hit, ids of items found, and runs of words hit, all with what earlier parts found."""
         n_words = np.concatenate(self.counts) if self.counts else np.zeros(0, np.int64)
-        n_hit, named, spans = np.zeros(self.rows, np.int64), {}, {}
-        if not self.kept:
-            return n_words, n_hit, named, spans
-        symbols, row, begin, end = (np.concatenate(c) for c in zip(*self.kept, strict=True))
+        named, runs = self._search() if self.kept else ({}, {})
+        first = 0
+        for batch in self.batches:
+            items, earlier = batch.columns[-2:]
+            for k in np.flatnonzero(earlier.is_valid().to_numpy(zero_copy_only=False)).tolist():
+                flat = earlier[k].as_py()
+                runs.setdefault(first + k, []).extend(zip(*(flat[c::4] for c in range(4)), strict=True))
+                named.setdefault(first + k, []).extend(items[k].as_py())
+            first += batch.num_rows
+        runs = {r: _united(own) for r, own in runs.items()}
+        n_hit = np.zeros(self.rows, np.int64)
+        for r, own in runs.items():
+            n_hit[r] = sum(run[1] - run[0] for run in own)
+        return n_words, n_hit, {r: sorted(set(i)) for r, i in named.items()}, runs
+
+    def _search(self) -> tuple[dict[int, list[str]], dict[int, list[tuple[int, ...]]]]:
+        named, runs = {}, {}
+        symbols, row, word, begin, end = (np.concatenate(c) for c in zip(*self.kept, strict=True))
         phrase, at = FmIndex(symbols).search(self.sought.windows, self.sought.lengths)
         if not len(phrase):
-            return n_words, n_hit, named, spans
+            return named, runs
         depth = np.zeros(len(symbols) + 1, np.int64)
         np.add.at(depth, at, 1)
         np.subtract.at(depth, at + self.sought.lengths[phrase], 1)
         inside = np.cumsum(depth[:-1]) > 0
-        n_hit += np.bincount(row[inside], minlength=self.rows)
         edge = np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8))
-        for a, b in zip(np.flatnonzero(edge > 0).tolist(), np.flatnonzero(edge < 0).tolist(), strict=True):
-            spans.setdefault(int(row[a]), []).append((int(begin[a]), int(end[b - 1])))
+        opens, closes = np.flatnonzero(edge > 0), np.flatnonzero(edge < 0) - 1
+        for r, *run in zip(*(c.tolist() for c in (row[opens], word[opens], word[closes] + 1, begin[opens], end[closes])), strict=True):
+            runs.setdefault(r, []).append(tuple(run))
         found = np.unique(np.stack([row[at], phrase]), axis=1)
         bounds = self.sought.owner_bounds
         count = np.diff(bounds)[found[1]]
@@ -135,7 +176,18 @@ class Shard:
         for r, o in np.unique(np.stack([np.repeat(found[0], count), owner]), axis=1).T.tolist():
             if self.sought.items[o] is not None:
                 named.setdefault(r, []).append(self.sought.items[o])
-        return n_words, n_hit, {r: sorted(set(i)) for r, i in named.items()}, spans
+        return named, runs
+
+
+def _united(runs: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """Runs in order, those that overlap or touch made one."""
+    out: list[tuple[int, ...]] = []
+    for run in sorted(runs):
+        if out and run[0] <= out[-1][1]:
+            last = out.pop()
+            run = (last[0], max(last[1], run[1]), last[2], max(last[3], run[3]))
+        out.append(run)
+    return out
 
 
 def _shards(batches: Iterator[pa.RecordBatch], sought: Phrases, text: int) -> Iterator[Shard]:
@@ -149,25 +201,56 @@ def _shards(batches: Iterator[pa.RecordBatch], sought: Phrases, text: int) -> It
         yield shard
 
 
-def benchmark_hits(docs: DataFrame, id: str, text: str, sought: Phrases) -> DataFrame:
+def _noted(shared: Broadcast, text: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows with what this part and earlier ones found."""
+    for shard in _shards(batches, shared.value, text):
+        _, _, named, runs = shard.hits()
+        row = 0
+        for batch in shard.batches:
+            rows = range(row, row + batch.num_rows)
+            items = pa.array([named.get(r, []) if r in runs else None for r in rows], pa.list_(pa.string()))
+            flat = pa.array([[x for run in runs[r] for x in run] if r in runs else None for r in rows], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], items, flat], batch.schema.names)
+            row = rows.stop
+
+
+def _searched_but_for_last(docs: DataFrame, text: str, sought: Benchmark) -> tuple[DataFrame, Broadcast]:
+    """``docs`` with the columns of _EARLIER after a search for all parts but the last, and that part, sent to every task."""
+    spark = docs.sparkSession
+    found = docs.select("*", *(F.lit(None).cast(kind).alias(name) for name, kind in _EARLIER.items()))
+    schema, place, before = found.schema, docs.columns.index(text), None
+    for k, part in enumerate(sought, 1):
+        shared = spark.sparkContext.broadcast(part)
+        if k == len(sought.parts):
+            return found, shared
+        path = f"{storage.new_run_dir(spark, 'benchmark-search')}/texts"
+        found.mapInArrow(partial(_noted, shared, place), schema).write.parquet(path)
+        shared.destroy()
+        if before:
+            storage.remove_own(spark, before)
+        found, before = spark.read.schema(schema).parquet(path), path
+    raise ValueError("a benchmark has at least one part")
+
+
+def benchmark_hits(docs: DataFrame, id: str, text: str, sought: Benchmark) -> DataFrame:
     """``id``, n_words, n_hit (words inside any occurrence), items (ids found, sorted as strings) and spans (first byte, byte after the last) of every row."""
-    shared = docs.sparkSession.sparkContext.broadcast(sought)
+    rows, shared = _searched_but_for_last(docs.select(F.col(id).alias("id"), F.col(text).alias("text")), "text", sought)
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, shared.value, 1):
-            n_words, n_hit, named, spans = shard.hits()
+            n_words, n_hit, named, runs = shard.hits()
             row = 0
             for batch in shard.batches:
                 rows = range(row, row + batch.num_rows)
                 items = pa.array([named.get(r, []) for r in rows], pa.list_(pa.string()))
-                cut = pa.array([[x for s in spans.get(r, []) for x in s] for r in rows], pa.list_(pa.int64()))
+                cut = pa.array([[x for run in runs.get(r, []) for x in run[2:]] for r in rows], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(n_words[rows.start : rows.stop]), pa.array(n_hit[rows.start : rows.stop]), items, cut],
                     ["id", "n_words", "n_hit", "items", "edges"],
                 )
                 row = rows.stop
 
-    found = docs.select(F.col(id).alias("id"), text).mapInArrow(
+    found = rows.mapInArrow(
         searched, f"id {docs.schema[id].dataType.simpleString()}, n_words long, n_hit long, items array<string>, edges array<long>"
     )
     starts = F.filter("edges", lambda _, k: k % 2 == 0)
@@ -175,24 +258,25 @@ def benchmark_hits(docs: DataFrame, id: str, text: str, sought: Phrases) -> Data
     return found.select(F.col("id").alias(id), "n_words", "n_hit", "items", spans.alias("spans"))
 
 
-def without_benchmark(docs: DataFrame, text: str, sought: Phrases) -> DataFrame:
+def without_benchmark(docs: DataFrame, text: str, sought: Benchmark) -> DataFrame:
     """The rows of ``docs`` with every occurrence cut out of ``text``. Rows of which no word is left go; others stay, whether hit or not."""
-    shared = docs.sparkSession.sparkContext.broadcast(sought)
+    rows, shared = _searched_but_for_last(docs, text, sought)
     place = docs.columns.index(text)
 
-    def cut(data: bytes, spans: list[tuple[int, int]]) -> str:
+    def cut(data: bytes, runs: list[tuple[int, ...]]) -> str:
         kept, at = [], 0
-        for begin, end in spans:
+        for _, _, begin, end in runs:
             kept.append(data[at:begin])
             at = end
         return b"".join([*kept, data[at:]]).decode()
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, shared.value, place):
-            n_words, n_hit, _, spans = shard.hits()
+            n_words, n_hit, _, runs = shard.hits()
             row = 0
             for batch in shard.batches:
-                own = {r - row: s for r, s in spans.items() if row <= r < row + batch.num_rows}
+                batch = batch.select(range(len(batch.columns) - len(_EARLIER)))
+                own = {r - row: s for r, s in runs.items() if row <= r < row + batch.num_rows}
                 left = (n_hit == 0) | (n_hit < n_words)
                 if own:
                     texts = batch.column(place).to_pylist()
@@ -202,4 +286,4 @@ def without_benchmark(docs: DataFrame, text: str, sought: Phrases) -> DataFrame:
                 yield batch.filter(pa.array(left[row : row + batch.num_rows]))
                 row += batch.num_rows
 
-    return docs.mapInArrow(cleaned, docs.schema)
+    return rows.mapInArrow(cleaned, docs.schema)

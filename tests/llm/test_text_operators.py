@@ -53,13 +53,16 @@ def test_fm_index_finds_every_occurrence():
     assert got == want
 
 
-def test_benchmark_passages_are_found_and_cut(spark):
+@pytest.mark.parametrize("part_bytes", [contamination.PART_BYTES, 400])
+def test_benchmark_passages_are_found_and_cut(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr(contamination, "PART_BYTES", part_bytes)
     passages = sentences(3, 12)
     items = spark.createDataFrame([(k, t) for k, t in enumerate([*passages, None, "", "short item"])], "item_id long, text string")
     clean = sentences(4, 30, vocabulary=5000)
     texts = [f"{a.upper()}, {b}; {a}" for a, b in zip(clean, passages * 3, strict=False)] + clean + ODD_TEXTS + ["a Short ITEM!"]
     docs = documents(spark, texts)
     sought = contamination.phrases(items, "item_id", "text")
+    assert (len(sought.parts) > 2) == (part_bytes == 400)
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())
     windows = [(str(k), w[i : i + 10]) for k, t in enumerate([*passages, None, "", "short item"]) for w in [split(t)] if w for i in range(max(1, len(w) - 9))]
     want = []
