@@ -31,10 +31,13 @@ def _packed(points: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 class CountTree:
-    def __init__(self, points: np.ndarray, sizes: np.ndarray, percent: int) -> None:
+    """components, sides: optional numbers of the points. Points of one component are linked already, and those of one side are never compared."""
+
+    def __init__(self, points: np.ndarray, sizes: np.ndarray, percent: int, components: np.ndarray | None = None, sides: np.ndarray | None = None) -> None:
         self.order = _packed(points, sizes)
         self.points, self.sizes, self.percent = points[self.order], sizes[self.order], percent
-        self.component = np.arange(len(sizes))
+        self.component = np.arange(len(sizes)) if components is None else components[self.order]
+        self.side = None if sides is None else sides[self.order]
         self.levels = []  # from the leaves up: first point, highest corner and least size of each node
         first, corner, least = np.arange(len(sizes)), self.points, self.sizes
         while len(first) > LEAF:
@@ -54,15 +57,23 @@ class CountTree:
             open_ = open_[open_ < len(below)]
         found = np.arange(k + 1, len(self.sizes)) if open_ is None else open_[open_ > k]
         found = found[self.component[found] != own]
+        if self.side is not None:
+            found = found[self.side[found] != self.side[k]]
         return found[may_link(np.minimum(self.points[found], point).sum(1), self.sizes[found] + size, self.percent)]
 
-    def links(self, confirmed: Callable[[int, int], bool] | None = None) -> list[tuple[int, int]]:
-        """Pairs that join all points which may link, or do if ``confirmed``, into components; at most one less than there are points."""
+    def links(self, confirmed: Callable[[int, int], bool] | None = None, likely: Callable[[int, np.ndarray], np.ndarray] | None = None) -> list[tuple[int, int]]:
+        """Pairs that join all points which may link, or do if ``confirmed``, into components; at most one less than there are points.
+
+        likely: which of many points may link with one, by more than their counts.
+        """
         found = []
         for k in range(len(self.sizes)):
             if (self.component == self.component[k]).all():
                 break
-            for other in self.near(k).tolist():
+            near = self.near(k)
+            if likely is not None and len(near):
+                near = near[likely(int(self.order[k]), self.order[near])]
+            for other in near.tolist():
                 a, b = self.component[k], self.component[other]
                 if a != b and (confirmed is None or confirmed(int(self.order[k]), int(self.order[other]))):
                     self.component[self.component == b] = a

@@ -8,15 +8,17 @@ group. Equal sets are one class from the start, so copies are never compared.
    sets share most of their sketches, so they also share one of each other's rarest
    hashes. Those rare hashes put classes into blocks; passages that many texts quote
    are common and open no block unless they make up most of a text.
-2. In each block an R-tree over the count vectors finds classes that may link, and joins
-   them to clusters. A cluster holds every possible partner of its members.
+2. In each block an R-tree over the count vectors finds classes that may link. Those whose
+   sketches share enough, too, are joined to clusters, so texts that only quote the same
+   passage stay apart. A cluster holds every possible partner of its members.
 3. Only clustered classes have their full sets sent, once each. In each cluster the same
    search confirms pairs on the sets themselves. A pair within one component is never
    looked at again, so a group of n near copies costs about n comparisons.
 
 Blocks and clusters above a page's size are dealt over pages. Every page also gets the
-same few heads, which connect what is alike across pages; members that stay outside
-their block's largest component are then searched in all its pages.
+same few heads, which connect what is alike across pages. Members that stay outside
+their block's largest component are dealt to pages of their own, and each of these is
+compared with each page of the block, so no task holds more than two pages.
 
 For sets of up to 30 shingles no link can be missed. For larger ones the chance that a
 link's sketches share too little is below 1e-11.
@@ -51,6 +53,9 @@ HEADS = 32
 #: 64-bit words of the bitmap of clustered texts, 2 MB together.
 MARKS = 1 << 18
 
+#: Fills the short form of a sketch that has fewer hashes.
+_NONE = (1 << 16) - 1
+
 _FACTORS = np.array([pow(0xD6E8FEB86659FD93, k, 1 << 64) for k in range(SHINGLE)], np.uint64)
 
 
@@ -76,6 +81,26 @@ def _counts(found: np.ndarray) -> np.ndarray:
     return np.bincount((found >> np.uint64(20) & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
 
 
+def _brief(found: np.ndarray) -> bytes:
+    """The sketch in 16 bits a hash; unlike hashes may look alike, but never the reverse."""
+    out = np.full(SKETCH, _NONE, "<u2")
+    out[: len(found[:SKETCH])] = found[:SKETCH] % np.uint64(_NONE)
+    return out.tobytes()
+
+
+def _least_overlap(n: np.ndarray) -> np.ndarray:
+    """Hashes that a set's sketch shares with that of any linked set. Partners of the smaller sets fit their sketches whole, so their overlap is certain."""
+    return np.where(n * 100 <= SKETCH * PERCENT, -(-n * PERCENT // 100), SKETCH_OVERLAP)
+
+
+def _likely(briefs: np.ndarray, least: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
+    """Which of the others share enough of one set's sketch."""
+    held = np.zeros(_NONE + 1, bool)
+    held[briefs[one]] = True
+    held[_NONE] = False
+    return held[briefs[others]].sum(1) >= np.maximum(least[others], least[one])
+
+
 def _class(found: np.ndarray) -> bytes:
     """128 bits that only equal sets share."""
     return np.array([found.sum(), words.mix(found ^ np.uint64(0x5851F42D4C957F2D)).sum()], np.uint64).tobytes()
@@ -83,14 +108,15 @@ def _class(found: np.ndarray) -> bytes:
 
 def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        size, name, sketch, counts = [], [], [], []
+        size, name, sketch, brief, counts = [], [], [], [], []
         for found in shingle_sets(batch.column(2)):
             size.append(len(found))
             name.append(_class(found))
             sketch.append(found[:SKETCH].view(np.int64))
+            brief.append(_brief(found))
             counts.append(_counts(found).astype("<u4").tobytes())
-        arrays = [pa.array(size, pa.int64()), pa.array(name, pa.binary()), pa.array(sketch, pa.list_(pa.int64())), pa.array(counts, pa.binary())]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *arrays], ["id", "text_hash", "n", "class", "sketch", "counts"])
+        arrays = [pa.array(size, pa.int64()), pa.array(name, pa.binary()), pa.array(sketch, pa.list_(pa.int64())), pa.array(brief, pa.binary()), pa.array(counts, pa.binary())]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *arrays], ["id", "text_hash", "n", "class", "sketch", "brief", "counts"])
 
 
 def _marks(hashed: DataFrame) -> np.ndarray:
@@ -121,8 +147,8 @@ def rare_keys(classes: DataFrame) -> DataFrame:
     overlap = F.when(F.col("n") * 100 <= SKETCH * PERCENT, F.ceil(F.col("n") * PERCENT / 100)).otherwise(SKETCH_OVERLAP)
     # Hashes of no other class are the rarest, and the first to be counted.
     wanted = F.size("shared") - overlap + 1
-    rare = classes.select("class", "n", "counts").join(held, "class").where((kept >= overlap) & (wanted > 0))
-    return rare.select(F.explode(F.slice("shared", F.lit(1), wanted.cast("int"))).alias("s"), "class", "n", "counts").select(F.col("s.block").alias("block"), "class", "n", "counts")
+    rare = classes.select("class", "n", "brief", "counts").join(held, "class").where((kept >= overlap) & (wanted > 0))
+    return rare.select(F.explode(F.slice("shared", F.lit(1), wanted.cast("int"))).alias("s"), "class", "n", "brief", "counts").select(F.col("s.block").alias("block"), "class", "n", "brief", "counts")
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -143,25 +169,31 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Edges that join the members of each page into components. Members with their elements are compared on them."""
+    """Edges that join the members of each page into components. Members with their elements are compared on them, others on their sketches. With ``asks``, only those that ask are compared with those that don't."""
     for table in _groups(batches):
         blocks, pages, sizes = (table[c].to_numpy() for c in ("block", "page", "n"))
         names = table["class"].combine_chunks()
         points = np.frombuffer(b"".join(table["counts"].to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64)
         elements = table["elements"] if "elements" in table.column_names else None
+        briefs = None if elements is not None else np.frombuffer(b"".join(table["brief"].to_pylist()), "<u2").reshape(-1, SKETCH)
+        least = _least_overlap(sizes)
+        asks = table["asks"].to_numpy() if "asks" in table.column_names else None
         starts = np.flatnonzero(np.concatenate([[True], (blocks[1:] != blocks[:-1]) | (pages[1:] != pages[:-1])]))
         ends = np.append(starts[1:], len(blocks))
         pairs: list[tuple[int, int]] = []
         two = starts[ends - starts == 2]
-        if elements is None and len(two):
-            fits = may_link(np.minimum(points[two], points[two + 1]).sum(1), sizes[two] + sizes[two + 1], PERCENT)
-            pairs += [(k, k + 1) for k in two[fits].tolist()]
+        if elements is None and asks is None and len(two):
+            two = two[may_link(np.minimum(points[two], points[two + 1]).sum(1), sizes[two] + sizes[two + 1], PERCENT)]
+            shared = ((briefs[two][:, :, None] == briefs[two + 1][:, None, :]).any(2) & (briefs[two] != _NONE)).sum(1)
+            pairs += [(k, k + 1) for k in two[shared >= np.maximum(least[two], least[two + 1])].tolist()]
         for begin, end in zip(starts.tolist(), ends.tolist(), strict=True):
-            if end - begin < (3 if elements is None else 2):
+            if end - begin < (3 if elements is None and asks is None else 2):
                 continue
             sets = None if elements is None else [np.frombuffer(e, np.uint64) for e in elements.slice(begin, end - begin).to_pylist()]
-            tree = CountTree(points[begin:end], sizes[begin:end], PERCENT)
-            pairs += [(begin + a, begin + b) for a, b in tree.links(sets and partial(_similar, sets))]
+            roots = None if asks is None else np.unique(np.array(table["root"].slice(begin, end - begin).to_pylist(), object), return_inverse=True)[1]
+            tree = CountTree(points[begin:end], sizes[begin:end], PERCENT, roots, None if asks is None else asks[begin:end])
+            likely = None if briefs is None else partial(_likely, briefs[begin:end], least[begin:end])
+            pairs += [(begin + a, begin + b) for a, b in tree.links(sets and partial(_similar, sets), likely)]
         a, b = (pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1))
         yield pa.RecordBatch.from_arrays([names.take(a), names.take(b)], ["a", "b"])
 
@@ -179,7 +211,7 @@ def _search(dealt: DataFrame) -> DataFrame:
 
 
 def linked_components(members: DataFrame, weight: Column, page_weight: int) -> DataFrame:
-    """``node`` and ``root`` of all classes linked within some block. members: block, class, n, counts and, to compare sets, elements."""
+    """``node`` and ``root`` of all classes linked within some block. members: block, class, n, counts and either brief or, to compare sets, elements."""
     pages = members.groupBy("block").agg(F.count("*").alias("members"), F.ceil(F.sum(weight) / page_weight).cast("int").alias("pages")).where("members > 1")
     large = stored(pages.where("pages > 1").select("block", "pages"), "large-blocks")
     if large.isEmpty():
@@ -194,11 +226,18 @@ def linked_components(members: DataFrame, weight: Column, page_weight: int) -> D
     paged = crowd.withColumn("page", own)
     first = stored(_search(small.unionByName(paged.drop("pages")).unionByName(heads.drop("k", "pages"))), "links")
     roots = components(first)
-    known = crowd.select("block", "class").join(roots.withColumnRenamed("node", "class"), "class", "left").select("block", "class", F.coalesce("root", "class").alias("root"))
+    known = crowd.select("block", "class", weight.alias("weight")).join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
+    known = stored(known, "known-roots")
     main = known.groupBy("block", "root").count().groupBy("block").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
     outside = known.join(main, "block").where("root != main").select("block", "class")
-    asking = crowd.join(outside, ["block", "class"], "left_semi").withColumn("page", every).where(F.col("page") != own)
-    again = paged.join(outside.select("block").distinct(), "block", "left_semi").drop("pages").unionByName(asking.drop("pages"))
+    asking_pages = outside.join(known, ["block", "class"]).groupBy("block").agg(F.ceil(F.sum("weight") / page_weight).cast("int").alias("asking_pages"))
+    asking_pages = stored(asking_pages, "asking-pages")
+    # Every page of those that ask meets every page of the block; the pair's number is the page of the search.
+    rooted = paged.join(known.drop("weight"), ["block", "class"]).join(asking_pages, "block")
+    asked = rooted.withColumn("asks", F.lit(0)).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("asking_pages") - 1)))
+    asking = rooted.join(outside, ["block", "class"], "left_semi").withColumn("asks", F.lit(1)).withColumn("own", F.col("page")).withColumn("page", every)
+    asking = asking.where(F.col("page") != F.col("own")).drop("own").withColumn("other", F.pmod(F.xxhash64("block", "class"), F.col("asking_pages")).cast("int"))
+    again = asked.unionByName(asking).withColumn("page", F.col("page") * F.col("asking_pages") + F.col("other")).drop("pages", "asking_pages", "other")
     return components(first.unionByName(stored(_search(again), "links")))
 
 
@@ -210,9 +249,9 @@ def near_duplicate_groups(docs: DataFrame, id: str, text: str) -> DataFrame:
     """
     rows = docs.select(F.col(id).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     kind = docs.schema[id].dataType.simpleString()
-    points = stored(rows.mapInArrow(_points, f"id {kind}, text_hash long, n long, class binary, sketch array<long>, counts binary"), "shingle-points")
+    points = stored(rows.mapInArrow(_points, f"id {kind}, text_hash long, n long, class binary, sketch array<long>, brief binary, counts binary"), "shingle-points")
     same = points.where("n > 0").groupBy("class")
-    classes = same.agg(F.min("id").alias("least"), F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.first("counts").alias("counts"))
+    classes = same.agg(F.min("id").alias("least"), *(F.first(c).alias(c) for c in ("n", "sketch", "brief", "counts")))
     classes = stored(classes, "shingle-classes")
     clusters = linked_components(stored(rare_keys(classes), "blocks"), F.lit(1), BLOCK_PAGE)
 

@@ -121,6 +121,20 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block, cluster):
     assert [(r["doc_id"], r["n_shingles"], r["component_id"]) for r in got] == plain_groups(texts)
 
 
+def test_no_search_holds_more_than_two_pages(spark, monkeypatch):
+    """Texts that share a long passage but are no near duplicates, and one pair that is."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_PAGE", 20)
+    monkeypatch.setattr(near_duplicates, "HEADS", 1)
+    searched, search = [], near_duplicates._search
+    monkeypatch.setattr(near_duplicates, "_search", lambda dealt: searched.append(dealt.groupBy("block", "page").count().agg(F.max("count")).first()[0] or 0) or search(dealt))
+    passage = " ".join(f"p{k}" for k in range(60))
+    texts = [passage + " " + " ".join(f"t{n}x{k}" for k in range(60)) for n in range(200)]
+    texts.append(texts[0] + " more")
+    got = near_duplicates.near_duplicate_groups(documents(spark, texts), "doc_id", "text").collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {k: k % 200 for k in range(201)}
+    assert max(searched) <= 80  # two pages, with room for an uneven deal
+
+
 def test_one_document_of_each_group_stays(spark):
     texts = near_copies(6)
     docs = documents(spark, texts)
