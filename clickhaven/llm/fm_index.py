@@ -31,17 +31,17 @@ class FmIndex:
     """symbols: 1 and more; 0 is added as the end."""
 
     def __init__(self, symbols: np.ndarray) -> None:
-        symbols = np.append(symbols, 0)
+        symbols = np.append(symbols, 0).astype(np.int32)
         order = suffix_order(symbols)
         self.last = symbols[order - 1]
         self.before = np.concatenate([[0], np.cumsum(np.bincount(symbols))])
         self.sampled = order % SAMPLE == 0
-        self.place = np.cumsum(self.sampled) - 1
+        self.place = (np.cumsum(self.sampled) - 1).astype(np.int32)
         self.samples = order[self.sampled]
         self.levels, left = [], self.last
         for bit in reversed(range(int(symbols.max()).bit_length() or 1)):
             ones = (left >> bit & 1).astype(bool)
-            self.levels.append((bit, len(left) - int(ones.sum()), np.concatenate([[0], np.cumsum(ones)])))
+            self.levels.append((bit, len(left) - int(ones.sum()), np.concatenate([[0], np.cumsum(ones)]).astype(np.int32)))
             left = np.concatenate([left[~ones], left[ones]])
         self.first = self._descend(np.arange(len(self.before) - 1), np.zeros(len(self.before) - 1, np.int64))
 

@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 from clickhaven.llm import words
 from clickhaven.llm.components import components
 from clickhaven.llm.count_tree import CountTree, may_link
+from clickhaven.llm.memory import released
 from clickhaven.llm.stored import stored
 
 SHINGLE = 5
@@ -207,7 +208,7 @@ def _similar(sets: list[np.ndarray], one: int, other: int) -> bool:
 
 
 def _search(dealt: DataFrame) -> DataFrame:
-    return dealt.repartition("block", "page").sortWithinPartitions("block", "page").mapInArrow(_linked, "a binary, b binary")
+    return dealt.repartition("block", "page").sortWithinPartitions("block", "page").mapInArrow(released(_linked), "a binary, b binary")
 
 
 def linked_components(members: DataFrame, weight: Column, page_weight: int) -> DataFrame:
@@ -249,7 +250,7 @@ def near_duplicate_groups(docs: DataFrame, id: str, text: str) -> DataFrame:
     """
     rows = docs.select(F.col(id).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     kind = docs.schema[id].dataType.simpleString()
-    points = stored(rows.mapInArrow(_points, f"id {kind}, text_hash long, n long, class binary, sketch array<long>, brief binary, counts binary"), "shingle-points")
+    points = stored(rows.mapInArrow(released(_points), f"id {kind}, text_hash long, n long, class binary, sketch array<long>, brief binary, counts binary"), "shingle-points")
     same = points.where("n > 0").groupBy("class")
     classes = same.agg(F.min("id").alias("least"), *(F.first(c).alias(c) for c in ("n", "sketch", "brief", "counts")))
     classes = stored(classes, "shingle-classes")
@@ -258,7 +259,7 @@ def near_duplicate_groups(docs: DataFrame, id: str, text: str) -> DataFrame:
     # One text of each clustered class gives its full set; a bitmap of their hashes keeps most others from being sent.
     one = points.join(clusters.select(F.col("node").alias("class")), "class", "left_semi").groupBy("class").agg(F.min("text_hash").alias("text_hash"))
     marks = docs.sparkSession.sparkContext.broadcast(_marks(one))
-    sets = rows.select("text_hash", "text").mapInArrow(partial(_sets, marks), "class binary, n long, counts binary, elements binary")
+    sets = rows.select("text_hash", "text").mapInArrow(released(partial(_sets, marks)), "class binary, n long, counts binary, elements binary")
     sets = sets.groupBy("class").agg(*(F.first(c).alias(c) for c in ("n", "counts", "elements")))
     members = sets.join(clusters.select(F.col("node").alias("class"), F.xxhash64("root").alias("block")), "class")
     linked = linked_components(stored(members, "clusters"), F.col("n"), CLUSTER_PAGE)

@@ -26,12 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickhaven.llm import tokens
+from clickhaven.llm.memory import released
 
 #: Permitted lengths, and what a sequence costs beyond its length.
 CAPACITIES = (2_048, 4_096, 8_192, 16_384)
 OVERHEAD = 64
 #: A block ends at either number. Its rows leave in batches of so many pieces.
-BLOCK_PIECES, BLOCK_TOKENS = 100_000, 1 << 24
+BLOCK_PIECES, BLOCK_TOKENS = 100_000, 1 << 22
 BATCH_PIECES = 512
 
 
@@ -74,6 +75,7 @@ def packed_sequences(docs: DataFrame, id: str, text: str, tokenizer: str, end_id
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = tokens.PieceEncoder(definition.value)
         done = TaskContext.get().partitionId() << 40
         held: list[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]] = []
 
@@ -92,7 +94,7 @@ def packed_sequences(docs: DataFrame, id: str, text: str, tokenizer: str, end_id
                 yield rows.slice(k, BATCH_PIECES)
 
         for batch in batches:
-            for found in tokens.encoder(definition.value).encode(batch.column(1)):
+            for found in encoder.encode(batch.column(1)):
                 n = np.diff(found.bounds) + 1
                 pieces = -(-n // longest)
                 row = np.repeat(np.arange(len(n)), pieces)
@@ -107,4 +109,4 @@ def packed_sequences(docs: DataFrame, id: str, text: str, tokenizer: str, end_id
 
     kind = docs.schema[id].dataType.simpleString()
     schema = f"id {kind}, text_start long, n_tokens long, sequence_id long, sequence_start long, sequence_length long, token_ids array<int>"
-    return docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(packed, schema).withColumnRenamed("id", id)
+    return docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(released(packed), schema).withColumnRenamed("id", id)

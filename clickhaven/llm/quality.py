@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickhaven.llm import words
+from clickhaven.llm.memory import released
 
 DIMENSIONS = 32
 WORD_BUCKETS = 1 << 14
@@ -102,7 +103,7 @@ def _neighbour_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def context_vectors(texts: DataFrame) -> np.ndarray:
     """Context vector of each word bucket, of length one, over all rows of the one text column."""
     columns = ["seen", *(f"v{k}" for k in range(DIMENSIONS))]
-    shares = texts.mapInArrow(_neighbour_sums, "bucket long, " + ", ".join(f"{c} double" for c in columns))
+    shares = texts.mapInArrow(released(_neighbour_sums), "bucket long, " + ", ".join(f"{c} double" for c in columns))
     rows = shares.groupBy("bucket").agg(*(F.sum(c).alias(c) for c in columns)).toArrow()
     out = np.zeros((WORD_BUCKETS, DIMENSIONS), np.float32)
     if rows.num_rows:

@@ -8,6 +8,8 @@ from typing import Protocol
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from clickhaven.llm.memory import released
+
 
 class TextModel(Protocol):
     def probabilities(self, texts: pa.Array) -> object:
@@ -26,4 +28,4 @@ def with_probability(docs: DataFrame, text: str, model: TextModel, name: str, ke
             found = pa.array(shared.value.probabilities(batch.column(at)), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], found], [*kept, name])
 
-    return rows.mapInArrow(scored, docs.select(*kept).schema.add(name, "double"))
+    return rows.mapInArrow(released(scored), docs.select(*kept).schema.add(name, "double"))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickhaven.llm import tokens
+from clickhaven.llm.memory import released
 
 
 def windows(text: Column, characters: int) -> Column:
@@ -47,10 +48,11 @@ def section_token_counts(docs: DataFrame, id: str, text: str, sections: Column,
     )
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = tokens.PieceEncoder(definition.value, with_starts=True)
         for batch in batches:
             begins, ends = (batch.column(k).to_pylist() for k in (2, 3))
             total, outside, held = [], [], []
-            for found in tokens.encoder(definition.value, with_starts=True).encode(batch.column(1)):
+            for found in encoder.encode(batch.column(1)):
                 for k in range(len(found.bounds) - 1):
                     at = found.starts[found.bounds[k] : found.bounds[k + 1]]
                     b, e = np.array(begins[found.first_row + k], np.int64), np.array(ends[found.first_row + k], np.int64)
@@ -67,6 +69,6 @@ def section_token_counts(docs: DataFrame, id: str, text: str, sections: Column,
             )
 
     kind = docs.schema[id].dataType.simpleString()
-    found = rows.mapInArrow(counted, f"id {kind}, n_tokens long, n_outside long, begins array<long>, ends array<long>, counts array<long>")
+    found = rows.mapInArrow(released(counted), f"id {kind}, n_tokens long, n_outside long, begins array<long>, ends array<long>, counts array<long>")
     joined = F.transform(F.arrays_zip("begins", "ends", "counts"), lambda s: F.struct(s["begins"].alias("begin"), s["ends"].alias("end"), s["counts"].alias("n_tokens")))
     return found.select(F.col("id").alias(id), "n_tokens", "n_outside", joined.alias("sections"))

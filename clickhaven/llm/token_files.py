@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from clickhaven import storage
 from clickhaven.llm import huffman, tokens
+from clickhaven.llm.memory import released
 
 BLOCK_IDS = 1 << 18
 #: Ids are 32-bit in the intermediate table; its compression takes the empty halves out.
@@ -31,6 +32,7 @@ _BLOCKS = "part int, before long, doc_ids array<long>, lengths array<int>, {payl
 
 
 def _blocks(docs: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
+    encoder = tokens.PieceEncoder(definition)
     part, before, counts = TaskContext.get().partitionId(), 0, np.zeros(0, np.int64)
     held: list[tuple[list, np.ndarray, np.ndarray]] = []
 
@@ -44,7 +46,7 @@ def _blocks(docs: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Ite
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds, strict=True)], names)
 
     for batch in docs:
-        for found in tokens.encoder(definition).encode(batch.column(1)):
+        for found in encoder.encode(batch.column(1)):
             lengths = np.diff(found.bounds) + 1
             ids = np.insert(found.ids, found.bounds[1:], end_id)
             top = np.bincount(ids, minlength=len(counts))
@@ -69,7 +71,7 @@ def write_token_files(docs: DataFrame, id: str, text: str, tokenizer: str, end_i
     ordered = ordered.repartitionByRange("id", "tie").sortWithinPartitions("id", "tie").select("id", "text")
     schema = _BLOCKS.format(payload="ids binary, used array<int>, counts array<long>")
     plain = f"{storage.new_run_dir(spark, 'token-ids')}/plain"
-    ordered.mapInArrow(lambda docs: _blocks(docs, definition.value, end_id), schema).write.option("compression", "zstd").parquet(plain)
+    ordered.mapInArrow(released(lambda docs: _blocks(docs, definition.value, end_id)), schema).write.option("compression", "zstd").parquet(plain)
     blocks = spark.read.schema(schema).parquet(plain)
 
     total = blocks.select(F.explode(F.arrays_zip("used", "counts")).alias("c")).groupBy("c.used").agg(F.sum("c.counts").alias("n")).toPandas()

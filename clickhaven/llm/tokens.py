@@ -1,13 +1,13 @@
 """Encoding whole texts with a tokenizer that never joins characters across blanks.
 
 Such a tokenizer gives each blank-separated piece of text the same ids wherever it
-stands, so a piece is encoded once per Python worker and looked up from then on.
-The ids are exactly those of encoding the whole text at once.
+stands, so a piece is encoded once per task and looked up from then on. The ids are
+exactly those of encoding the whole text at once.
 """
 
 from __future__ import annotations
 
-import zlib
+import os
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,18 +15,10 @@ import pyarrow as pa
 
 from clickhaven.llm import words
 
-#: A worker forgets its pieces beyond this number; they are then encoded again when met.
-REMEMBERED = 3_000_000
-
-_ENCODERS: dict[tuple[int, bool], PieceEncoder] = {}
-
-
-def encoder(definition: str, with_starts: bool = False) -> PieceEncoder:
-    """The worker's encoder for a tokenizer file's content. with_starts: whether it keeps where tokens start."""
-    key = zlib.crc32(definition.encode()), with_starts
-    if key not in _ENCODERS:
-        _ENCODERS[key] = PieceEncoder(definition, with_starts)
-    return _ENCODERS[key]
+#: An encoder forgets its pieces beyond this number; they are then encoded again when met.
+REMEMBERED = 1 << 21
+#: Pieces encoded at once.
+_AT_ONCE = 1 << 13
 
 
 @dataclass
@@ -40,7 +32,14 @@ class Encoded:
 
 
 class PieceEncoder:
-    def __init__(self, definition: str, with_starts: bool) -> None:
+    """Encodes for one task, and keeps no memory once that ends.
+
+    definition: content of a tokenizer file. with_starts: whether to tell where tokens start.
+    """
+
+    def __init__(self, definition: str, with_starts: bool = False) -> None:
+        # Spark runs a task on each core already; more threads would only hold more memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer, self.with_starts = Tokenizer.from_str(definition), with_starts
@@ -48,26 +47,30 @@ class PieceEncoder:
 
     def _forget(self) -> None:
         self.hashes = np.zeros(0, np.uint64)
-        self.at = self.count = np.zeros(0, np.int64)
-        self.ids, self.offsets, self.used = np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int32), 0
+        self.at = self.count = np.zeros(0, np.int32)
+        self.ids, self.used = np.zeros(1 << 16, np.int32), 0
+        self.offsets = np.zeros(1 << 16 if self.with_starts else 0, np.int32)
 
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
         if len(self.hashes) > REMEMBERED:
             self._forget()
         encode = self.tokenizer.encode_batch if self.with_starts else self.tokenizer.encode_batch_fast
-        found = encode(pieces, add_special_tokens=False)
-        count = np.fromiter(map(len, found), np.int64, len(found))
-        total = int(count.sum())
-        while self.used + total > len(self.ids):
-            self.ids, self.offsets = np.concatenate([self.ids, self.ids]), np.concatenate([self.offsets, self.offsets])
-        self.ids[self.used : self.used + total] = [i for f in found for i in f.ids]
-        if self.with_starts:
-            self.offsets[self.used : self.used + total] = [o[0] for f in found for o in f.offsets]
+        at, count = np.zeros(len(pieces), np.int32), np.zeros(len(pieces), np.int32)
+        for first in range(0, len(pieces), _AT_ONCE):
+            found = encode(pieces[first : first + _AT_ONCE], add_special_tokens=False)
+            own = np.fromiter(map(len, found), np.int32, len(found))
+            total = int(own.sum())
+            while self.used + total > len(self.ids):
+                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+                self.offsets = np.concatenate([self.offsets, np.zeros_like(self.offsets)])
+            self.ids[self.used : self.used + total] = [i for f in found for i in f.ids]
+            if self.with_starts:
+                self.offsets[self.used : self.used + total] = [o[0] for f in found for o in f.offsets]
+            at[first : first + len(found)], count[first : first + len(found)] = self.used + np.cumsum(own) - own, own
+            self.used += total
         place = np.searchsorted(self.hashes, hashes)
-        self.at = np.insert(self.at, place, self.used + np.cumsum(count) - count)
-        self.count = np.insert(self.count, place, count)
+        self.at, self.count = np.insert(self.at, place, at), np.insert(self.count, place, count)
         self.hashes = np.insert(self.hashes, place, hashes)
-        self.used += total
 
     def encode(self, texts: pa.Array):
         """``Encoded`` for slice after slice of the texts. Null counts as empty."""
