@@ -14,6 +14,9 @@ A large benchmark is dealt to parts, and the texts are searched for one part aft
 another. Only one part's windows are in memory at a time, and what earlier parts found
 travels with each text, so the result is that of one search for all.
 
+Where a passage is cut out, the words around it meet and may form another one. Texts
+that were cut are therefore searched again until nothing is found in them.
+
 Null and empty texts have no words and no hits. Items without words are never found.
 Items without an id mark words but are not named; of repeated ids one is named.
 """
@@ -33,27 +36,33 @@ from pyspark.sql import functions as F
 from clickhaven import storage
 from clickhaven.llm import words
 from clickhaven.llm.fm_index import FmIndex
+from clickhaven.llm.memory import released
 from clickhaven.llm.stored import stored
 
 WINDOW = 10
 SHARD_SYMBOLS = 1 << 20
-SHARD_BYTES = 64 << 20
+SHARD_BYTES = 32 << 20
 #: Text in a part of the benchmark, on average. All of a part's windows go to every task.
 PART_BYTES = 16 << 20
 _BOUNDARY = 1
 #: What earlier parts found in a text: ids of items, and four numbers for each run of words hit (first word, word after the last, first byte, byte after the last).
 _EARLIER = {"__items": "array<string>", "__runs": "array<long>"}
+_CUT = "__cut"
 
 
 @dataclass
 class Phrases:
-    """Distinct windows as rows of symbols, and the items that hold each."""
+    """Distinct windows as rows of symbols, and the items that hold each.
+
+    group: a number that windows share if the same items hold them, such as those of an
+    instruction that many items repeat. owners: for each group, numbers of its items.
+    """
 
     vocabulary: np.ndarray
     windows: np.ndarray
     lengths: np.ndarray
-    owners: np.ndarray
-    owner_bounds: np.ndarray
+    group: np.ndarray
+    owners: list[np.ndarray]
     items: list[str | None]
 
 
@@ -95,7 +104,10 @@ def _phrases(table: pa.Table, window: int) -> Phrases:
     windows, back = np.unique(np.concatenate(rows), axis=0, return_inverse=True)
     pairs = np.unique(np.stack([back.ravel(), np.concatenate(owner)]), axis=1)
     bounds = np.searchsorted(pairs[0], np.arange(len(windows) + 1))
-    return Phrases(vocabulary, windows, (windows > 0).sum(1), pairs[1], bounds, table["id"].to_pylist())
+    numbers: dict[bytes, int] = {}
+    held = [pairs[1, a:b].astype(np.int32).tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+    group = np.array([numbers.setdefault(h, len(numbers)) for h in held], np.int64)
+    return Phrases(vocabulary, windows, (windows > 0).sum(1), group, [np.frombuffer(h, np.int32) for h in numbers], table["id"].to_pylist())
 
 
 class Shard:
@@ -147,20 +159,22 @@ class Shard:
             for k in np.flatnonzero(earlier.is_valid().to_numpy(zero_copy_only=False)).tolist():
                 flat = earlier[k].as_py()
                 runs.setdefault(first + k, []).extend(zip(*(flat[c::4] for c in range(4)), strict=True))
-                named.setdefault(first + k, []).extend(items[k].as_py())
+                named[first + k] = [*named.get(first + k, []), *items[k].as_py()]
             first += batch.num_rows
         runs = {r: _united(own) for r, own in runs.items()}
         n_hit = np.zeros(self.rows, np.int64)
         for r, own in runs.items():
             n_hit[r] = sum(run[1] - run[0] for run in own)
-        return n_words, n_hit, {r: sorted(set(i)) for r, i in named.items()}, runs
+        ordered = {id(i): i for i in named.values()}
+        ordered = {k: sorted(set(i)) for k, i in ordered.items()}
+        return n_words, n_hit, {r: ordered[id(i)] for r, i in named.items()}, runs
 
     def _search(self) -> tuple[dict[int, list[str]], dict[int, list[tuple[int, ...]]]]:
-        named, runs = {}, {}
+        runs = {}
         symbols, row, word, begin, end = (np.concatenate(c) for c in zip(*self.kept, strict=True))
         phrase, at = FmIndex(symbols).search(self.sought.windows, self.sought.lengths)
         if not len(phrase):
-            return named, runs
+            return {}, runs
         depth = np.zeros(len(symbols) + 1, np.int64)
         np.add.at(depth, at, 1)
         np.subtract.at(depth, at + self.sought.lengths[phrase], 1)
@@ -169,14 +183,16 @@ class Shard:
         opens, closes = np.flatnonzero(edge > 0), np.flatnonzero(edge < 0) - 1
         for r, *run in zip(*(c.tolist() for c in (row[opens], word[opens], word[closes] + 1, begin[opens], end[closes])), strict=True):
             runs.setdefault(r, []).append(tuple(run))
-        found = np.unique(np.stack([row[at], phrase]), axis=1)
-        bounds = self.sought.owner_bounds
-        count = np.diff(bounds)[found[1]]
-        owner = self.sought.owners[np.repeat(bounds[found[1]] - (np.cumsum(count) - count), count) + np.arange(count.sum())]
-        for r, o in np.unique(np.stack([np.repeat(found[0], count), owner]), axis=1).T.tolist():
-            if self.sought.items[o] is not None:
-                named.setdefault(r, []).append(self.sought.items[o])
-        return named, runs
+        groups: dict[int, list[int]] = {}
+        for r, g in np.unique(np.stack([row[at], self.sought.group[phrase]]), axis=1).T.tolist():
+            groups.setdefault(r, []).append(g)
+        # Texts that quote the same passages share one list of names.
+        names = {own: self._names(own) for own in set(map(tuple, groups.values()))}
+        return {r: names[tuple(own)] for r, own in groups.items()}, runs
+
+    def _names(self, groups: tuple[int, ...]) -> list[str]:
+        owners = np.unique(np.concatenate([self.sought.owners[g] for g in groups]))
+        return [self.sought.items[o] for o in owners.tolist() if self.sought.items[o] is not None]
 
 
 def _united(runs: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
@@ -224,7 +240,7 @@ def _searched_but_for_last(docs: DataFrame, text: str, sought: Benchmark) -> tup
         if k == len(sought.parts):
             return found, shared
         path = f"{storage.new_run_dir(spark, 'benchmark-search')}/texts"
-        found.mapInArrow(partial(_noted, shared, place), schema).write.parquet(path)
+        found.mapInArrow(released(partial(_noted, shared, place)), schema).write.parquet(path)
         shared.destroy()
         if before:
             storage.remove_own(spark, before)
@@ -251,7 +267,7 @@ def benchmark_hits(docs: DataFrame, id: str, text: str, sought: Benchmark) -> Da
                 row = rows.stop
 
     found = rows.mapInArrow(
-        searched, f"id {docs.schema[id].dataType.simpleString()}, n_words long, n_hit long, items array<string>, edges array<long>"
+        released(searched), f"id {docs.schema[id].dataType.simpleString()}, n_words long, n_hit long, items array<string>, edges array<long>"
     )
     starts = F.filter("edges", lambda _, k: k % 2 == 0)
     spans = F.zip_with(starts, F.filter("edges", lambda _, k: k % 2 == 1), lambda b, e: F.struct(b.alias("begin"), e.alias("end")))
@@ -259,11 +275,23 @@ def benchmark_hits(docs: DataFrame, id: str, text: str, sought: Benchmark) -> Da
 
 
 def without_benchmark(docs: DataFrame, text: str, sought: Benchmark) -> DataFrame:
-    """The rows of ``docs`` with every occurrence cut out of ``text``. Rows of which no word is left go; others stay, whether hit or not."""
+    """The rows of ``docs`` with every occurrence cut out of ``text``, until none is left. Rows of which no word is left go; others stay, whether hit or not."""
+    clean, open_ = None, docs
+    while True:
+        searched = stored(_cut(open_, text, sought), "cut-texts")
+        settled = searched.where(~F.col(_CUT)).select(*docs.columns)
+        clean = settled if clean is None else clean.unionByName(settled)
+        open_ = searched.where(F.col(_CUT)).select(*docs.columns)
+        if open_.isEmpty():
+            return clean
+
+
+def _cut(docs: DataFrame, text: str, sought: Benchmark) -> DataFrame:
+    """``docs`` after one search, and whether it cut anything out of a row."""
     rows, shared = _searched_but_for_last(docs, text, sought)
     place = docs.columns.index(text)
 
-    def cut(data: bytes, runs: list[tuple[int, ...]]) -> str:
+    def without(data: bytes, runs: list[tuple[int, ...]]) -> str:
         kept, at = [], 0
         for _, _, begin, end in runs:
             kept.append(data[at:begin])
@@ -273,17 +301,19 @@ def without_benchmark(docs: DataFrame, text: str, sought: Benchmark) -> DataFram
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, shared.value, place):
             n_words, n_hit, _, runs = shard.hits()
+            left = (n_hit == 0) | (n_hit < n_words)
             row = 0
             for batch in shard.batches:
                 batch = batch.select(range(len(batch.columns) - len(_EARLIER)))
                 own = {r - row: s for r, s in runs.items() if row <= r < row + batch.num_rows}
-                left = (n_hit == 0) | (n_hit < n_words)
                 if own:
                     texts = batch.column(place).to_pylist()
                     for r, s in own.items():
-                        texts[r] = cut(texts[r].encode(), s)
+                        texts[r] = without(texts[r].encode(), s)
                     batch = batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type))
-                yield batch.filter(pa.array(left[row : row + batch.num_rows]))
-                row += batch.num_rows
+                rows = slice(row, row + batch.num_rows)
+                batch = pa.RecordBatch.from_arrays([*batch.columns, pa.array(n_hit[rows] > 0)], [*batch.schema.names, _CUT])
+                yield batch.filter(pa.array(left[rows]))
+                row = rows.stop
 
-    return rows.mapInArrow(cleaned, docs.schema)
+    return rows.mapInArrow(released(cleaned), docs.select("*", F.lit(False).alias(_CUT)).schema)

@@ -234,3 +234,24 @@ def test_models_tell_held_out_texts_apart(spark, build, mark):
     assert sum(right) >= 0.95 * len(right)
     unlabelled = build(docs, labels.limit(0), "doc_id", "text", "mark", F.lit(True))
     assert len(set(unlabelled.probabilities(pa.array(ODD_TEXTS)))) == 1
+
+
+def test_no_benchmark_passage_is_left_after_cutting(spark):
+    """Words that meet where a passage was cut out form another one, here twice over."""
+    outer, middle, inner = ([f"{name}{k}" for k in range(12)] for name in ("o", "m", "i"))
+    text = " ".join(["start", *outer[:6], *middle[:6], *inner, *middle[6:], *outer[6:], "end"])
+    items = spark.createDataFrame([(k, " ".join(own)) for k, own in enumerate((outer, middle, inner))], "item_id long, text string")
+    docs = documents(spark, [text, "start end", " ".join(inner[:6] + outer + inner[6:])])
+    sought = contamination.phrases(items, "item_id", "text")
+    cut = contamination.without_benchmark(docs, "text", sought)
+    assert {r["doc_id"]: r["text"].split() for r in cut.collect()} == {0: ["start", "end"], 1: ["start", "end"]}
+    assert contamination.benchmark_hits(cut, "doc_id", "text", sought).where("n_hit > 0").count() == 0
+
+
+def test_items_that_share_an_instruction_are_all_named(spark):
+    shared = " ".join(f"s{k}" for k in range(15))
+    items = spark.createDataFrame([(k, f"{shared} q{k} r{k}") for k in range(300)], "item_id long, text string")
+    docs = documents(spark, [f"{shared} x", f"{shared} q7 r7", "x " + shared])
+    found = contamination.benchmark_hits(docs, "doc_id", "text", contamination.phrases(items, "item_id", "text")).orderBy("doc_id").collect()
+    everything = sorted(str(k) for k in range(300))
+    assert [(r["items"], r["n_hit"]) for r in found] == [(everything, 15), (everything, 17), (everything, 15)]
