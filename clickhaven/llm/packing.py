@@ -32,7 +32,7 @@ from clickhaven.llm.memory import released
 CAPACITIES = (2_048, 4_096, 8_192, 16_384)
 OVERHEAD = 64
 #: A block ends at either number. Its rows leave in batches of so many pieces.
-BLOCK_PIECES, BLOCK_TOKENS = 100_000, 1 << 22
+BLOCK_PIECES, BLOCK_TOKENS = 100_000, 1 << 21
 BATCH_PIECES = 512
 
 
@@ -75,7 +75,7 @@ def packed_sequences(docs: DataFrame, id: str, text: str, tokenizer: str, end_id
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokens.PieceEncoder(definition.value)
+        encoder = tokens.encoder(definition.value)
         done = TaskContext.get().partitionId() << 40
         held: list[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]] = []
 

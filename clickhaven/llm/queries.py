@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickhaven import storage
-from clickhaven.llm import chats, contamination, near_duplicates, packing, quality, section_tokens, token_files, toxicity, urls, vectors
+from clickhaven.llm import chats, contamination, infill, languages, near_duplicates, negatives, packing, quality, section_tokens, token_files, toxicity, urls, vectors
 from clickhaven.llm.scoring import with_probability
 
 TOXIC_FROM = 0.7
@@ -100,3 +100,26 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     bad = (F.col("toxic") == 1) | (F.col("quality") == 0)
     labels = table(spark, tables_dir, "labels").select(F.col("doc_id").alias("number"), F.when(bad, "block").otherwise("allow").alias("verdict"))
     return urls.url_verdicts(table(spark, tables_dir, "pages"), "page_id", "url", URL_RULES, labels)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from four of five folds, and where in it which language is used."""
+    docs, held_out = table(spark, tables_dir, "documents"), _fold(5) == 0
+    field = languages.language_field(docs, "doc_id", "text", "lang", ~held_out)
+    found = languages.text_languages(docs, "doc_id", "text", field)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score", "runs")
+
+
+def infill_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, by its digest, and that of the text rebuilt from it."""
+    made = infill.infill_examples(table(spark, tables_dir, "documents"), "doc_id", "text")
+    back = infill.restored(F.col("example"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("example", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256")
+    )
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector. The label of every seventh is moved on by one first, so that close vectors differ in label."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(table(spark, tables_dir, "embeddings"), "vec_id", "embedding", moved, F.col("vec_id") % 100 == 0)

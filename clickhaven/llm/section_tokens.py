@@ -48,7 +48,7 @@ def section_token_counts(docs: DataFrame, id: str, text: str, sections: Column,
     )
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokens.PieceEncoder(definition.value, with_starts=True)
+        encoder = tokens.encoder(definition.value, with_starts=True)
         for batch in batches:
             begins, ends = (batch.column(k).to_pylist() for k in (2, 3))
             total, outside, held = [], [], []

@@ -32,7 +32,7 @@ _BLOCKS = "part int, before long, doc_ids array<long>, lengths array<int>, {payl
 
 
 def _blocks(docs: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder = tokens.PieceEncoder(definition)
+    encoder = tokens.encoder(definition)
     part, before, counts = TaskContext.get().partitionId(), 0, np.zeros(0, np.int64)
     held: list[tuple[list, np.ndarray, np.ndarray]] = []
 

@@ -1,7 +1,7 @@
 """Encoding whole texts with a tokenizer that never joins characters across blanks.
 
 Such a tokenizer gives each blank-separated piece of text the same ids wherever it
-stands, so a piece is encoded once per task and looked up from then on. The ids are
+stands, so a piece is encoded once per worker and looked up from then on. The ids are
 exactly those of encoding the whole text at once.
 """
 
@@ -14,9 +14,10 @@ import numpy as np
 import pyarrow as pa
 
 from clickhaven.llm import words
+from clickhaven.llm.memory import kept_for_stage
 
 #: An encoder forgets its pieces beyond this number; they are then encoded again when met.
-REMEMBERED = 1 << 21
+REMEMBERED = 1 << 20
 #: Pieces encoded at once.
 _AT_ONCE = 1 << 13
 
@@ -31,8 +32,13 @@ class Encoded:
     starts: np.ndarray | None
 
 
+def encoder(definition: str, with_starts: bool = False) -> PieceEncoder:
+    """The worker's encoder for a tokenizer file's content, kept until it runs another stage. with_starts: whether to tell where tokens start."""
+    return kept_for_stage((definition, with_starts), lambda: PieceEncoder(definition, with_starts))
+
+
 class PieceEncoder:
-    """Encodes for one task, and keeps no memory once that ends.
+    """Encodes texts and remembers their pieces.
 
     definition: content of a tokenizer file. with_starts: whether to tell where tokens start.
     """

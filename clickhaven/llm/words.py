@@ -84,8 +84,8 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets, np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
 
 
-def split(texts: pa.Array | pa.ChunkedArray, word_bytes: np.ndarray, lower: bool = True) -> Iterator[Words]:
-    """The words of every text, in slices of whole texts. Null counts as empty."""
+def slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Number of the first text, bytes of some whole texts, and where each text's begin in them, and the end. Null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     offsets, everything = _bytes_of(texts)
@@ -93,13 +93,16 @@ def split(texts: pa.Array | pa.ChunkedArray, word_bytes: np.ndarray, lower: bool
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
         end = min(end, len(texts))
-        data = everything[offsets[row] : offsets[end]]
-        if lower:
-            data = _LOWER[data]
-        yield _split_slice(row, data, offsets[row : end + 1] - offsets[row], word_bytes)
+        yield row, everything[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
 
 
+def split(texts: pa.Array | pa.ChunkedArray, word_bytes: np.ndarray, lower: bool = True) -> Iterator[Words]:
+    """The words of every text, in slices of whole texts. Null counts as empty."""
+    for row, data, offsets in slices(texts):
+        yield _split_slice(row, _LOWER[data] if lower else data, offsets, word_bytes)
+
+
 def _split_slice(row: int, data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Words:
     n = len(data)
     inside = np.zeros(n + 2, bool)
