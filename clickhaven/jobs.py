@@ -21,6 +21,7 @@ from clickhaven.operators import (
     infer,
     ingest,
     lag,
+    peaks,
     quality,
     redelivery,
     sales,
@@ -38,8 +39,8 @@ from clickhaven.sources.tables import (
     table_path,
 )
 from clickhaven.storage import checkpointed, new_run_dir, path_exists, remove_own
+from clickhaven.streaming import batches, live_view, silence
 from clickhaven.streaming import ingest as stream_ingest
-from clickhaven.streaming import live_view
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -122,11 +123,30 @@ def raw_ingest_stream(spark: SparkSession, tables_dir: str, zone: str = "UTC") -
     """Stream the captured topic into a raw table and a quarantine, then read the raw table."""
     run = new_run_dir(spark, "raw_ingest_stream")
     deliveries = topic.read_topic_stream(spark, table_path(tables_dir, "event_messages"), "parquet")
-    queries = stream_ingest.start_stream_ingest(
-        deliveries, f"{run}/raw", f"{run}/rejects", f"{run}/checkpoints", zone, trigger=AVAILABLE_NOW
-    )
-    queries.await_available()
-    return read_raw(spark, f"{run}/raw")
+    stream_ingest.start_stream_ingest(
+        deliveries, f"{run}/raw", f"{run}/rejects", f"{run}/checkpoint", zone, trigger=AVAILABLE_NOW
+    ).awaitTermination()
+    return batches.read_batches(spark, f"{run}/raw", schemas.RAW).select(*schemas.RAW_COLUMNS)
+
+
+def exactly_once_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the captured topic into a raw table without redelivered copies, beside live counts and a quarantine."""
+    run = new_run_dir(spark, "exactly_once_ingest")
+    deliveries = topic.read_topic_stream(spark, table_path(tables_dir, "event_messages"), "parquet")
+    stream_ingest.start_exactly_once_ingest(
+        deliveries, f"{run}/raw", f"{run}/rejects", f"{run}/counts", f"{run}/checkpoint", trigger=AVAILABLE_NOW
+    ).awaitTermination()
+    return batches.read_batches(spark, f"{run}/raw", stream_ingest.STORED_ONCE)
+
+
+def silent_region_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watch the captured topic for regions that send nothing for half a day, and read the alerts raised."""
+    run = new_run_dir(spark, "silent_region_alerts")
+    deliveries = topic.read_topic_stream(spark, table_path(tables_dir, "event_messages"), "parquet")
+    silence.start_silence_watch(
+        deliveries, read_locations(spark, tables_dir), f"{run}/alerts", f"{run}/checkpoint", trigger=AVAILABLE_NOW
+    ).awaitTermination()
+    return silence.read_alerts(spark, f"{run}/alerts")
 
 
 def raw_ingest_backfill(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> DataFrame:
@@ -302,6 +322,10 @@ def traffic_baseline_day(
     return traffic.traffic_baseline(read_raw_events(spark, tables_dir), read_locations(spark, tables_dir), first, last)
 
 
+def busiest_60_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return peaks.busiest_stretch(read_raw_events(spark, tables_dir))
+
+
 def load_forecast_day(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date(2025, 3, 1)) -> DataFrame:
     return traffic.load_forecast(read_raw_events(spark, tables_dir), read_locations(spark, tables_dir), cutoff)
 
@@ -435,7 +459,7 @@ def live_hour_view_watermark(
     """
     run = new_run_dir(spark, "live_hour_view_watermark")
     for folder in topic.replay_by_arrival(read_messages(spark, tables_dir), f"{run}/topic", slices):
-        deliveries = topic.read_topic_stream(spark, folder, "parquet")
+        deliveries = topic.read_topic_stream(spark, folder, "parquet", options=topic.REPLAYED)
         live_view.start_live_hour_view(
             deliveries, f"{run}/hour", f"{run}/checkpoint", trigger=AVAILABLE_NOW, watermark=watermark
         ).awaitTermination()
@@ -446,7 +470,7 @@ def microbatch_hour_counts(spark: SparkSession, tables_dir: str, slices: int = A
     """Hourly counts of each micro-batch on its own, with the batch id; micro-batches as in ``live_hour_view_watermark``."""
     run = new_run_dir(spark, "microbatch_hour_counts")
     for folder in topic.replay_by_arrival(read_messages(spark, tables_dir), f"{run}/topic", slices):
-        deliveries = topic.read_topic_stream(spark, folder, "parquet")
+        deliveries = topic.read_topic_stream(spark, folder, "parquet", options=topic.REPLAYED)
         live_view.start_microbatch_counts(deliveries, f"{run}/counts", f"{run}/checkpoint", AVAILABLE_NOW).awaitTermination()
     if not path_exists(spark, f"{run}/counts"):
         return spark.createDataFrame([], live_view.BATCH_COUNTS)

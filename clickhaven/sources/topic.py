@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickhaven import schemas
-from clickhaven.storage import is_file
+from clickhaven.storage import is_file, make_folder, move_own
 
 
 def _stream_glob(spark: SparkSession, path: str) -> str:
@@ -64,20 +64,25 @@ def read_topic_stream(
     raise ValueError(f"unknown topic format {fmt!r}")
 
 
+#: Options for reading the folder of a replay.
+REPLAYED = {"recursiveFileLookup": "true"}
+
+
 def replay_by_arrival(messages: DataFrame, folder: str, slices: int) -> Iterator[str]:
     """Captured messages put into a topic folder slice by slice, each of equal arrival time; gives the folder after each.
 
     Running a stream to the end between two slices makes each a micro-batch of
-    its own. Messages without an arrival time come with the first slice.
+    its own. All slices are written in one pass, then moved to the folder in
+    turn. Messages without an arrival time come with the first slice.
     """
-    at = F.unix_micros("received_at")
+    spark, at = messages.sparkSession, F.unix_micros("received_at")
     low, high = messages.agg(F.min(at), F.max(at)).first()
     low, width = low or 0, ((high or 0) - (low or 0)) // slices + 1
+    number = F.coalesce(F.expr(f"(unix_micros(received_at) - {low}) div {width}"), F.lit(0))
+    messages.withColumn("slice", number).write.partitionBy("slice").parquet(f"{folder}-slices")
+    make_folder(spark, folder)
     for k in range(slices):
-        begins = F.timestamp_micros(F.lit(low + k * width))
-        ends = F.timestamp_micros(F.lit(low + (k + 1) * width))
-        inside = (F.col("received_at") >= begins) & (F.col("received_at") < ends)
-        messages.where(inside if k else F.coalesce(inside, F.lit(True))).write.mode("append").parquet(folder)
+        move_own(spark, f"{folder}-slices/slice={k}", f"{folder}/slice-{k}")
         yield folder
 
 

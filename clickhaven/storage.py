@@ -54,6 +54,18 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_and_path(spark, path)
+    fs.mkdirs(p)
+
+
+def move_own(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder that this job created in the same run, if it exists."""
+    fs, p = _fs_and_path(spark, source)
+    if fs.exists(p) and not fs.rename(p, _fs_and_path(spark, target)[1]):
+        raise OSError(f"{source} can't be moved to {target}")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared work folder if it has no folder yet."""
     sc = spark.sparkContext

@@ -13,7 +13,8 @@ JOBS = [
     "live_hour_view", "live_hour_view_watermark", "microbatch_hour_counts", "live_view_rebuild",
     "batch_views_refresh", "incremental_view_refresh", "view_upsert", "view_read_by_period",
     "raw_dedup", "ingest_lag_by_day", "ingest_lag_quantiles_approx", "serving_hour_view",
-    "hour_count_reconcile", "unknown_locations", "event_publish",
+    "hour_count_reconcile", "unknown_locations", "exactly_once_ingest", "silent_region_alerts",
+    "busiest_60_minutes",
 ]
 
 

@@ -2,9 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from clickhaven import schemas
 from clickhaven.operators import synthetic
 from clickhaven.sources import topic
 from clickhaven.sources.tables import read_departments, read_locations, read_raw
+from clickhaven.streaming import batches
 from clickhaven.streaming import ingest as stream_ingest
 from tests.helpers import assert_same_rows, data_dir
 
@@ -21,7 +23,7 @@ def test_published_events_ingest_back_unchanged(spark, tmp_path):
     raw_path = str(tmp_path / "raw")
     stream_ingest.start_stream_ingest(
         stream, raw_path, str(tmp_path / "rejects"), str(tmp_path / "ckpt"), trigger={"availableNow": True}
-    ).await_available()
+    ).awaitTermination()
     raw = read_raw(spark, raw_path)
 
     expected = events.select(
@@ -33,7 +35,7 @@ def test_published_events_ingest_back_unchanged(spark, tmp_path):
         "product_id", "quantity", "action", "transaction_id", "payment_type", "shipment_type",
     ).collect()
     assert_same_rows([tuple(r) for r in expected], [tuple(r) for r in got], "round trip")
-    assert spark.read.parquet(str(tmp_path / "rejects")).count() == 0
+    assert batches.read_batches(spark, str(tmp_path / "rejects"), schemas.REJECTS).count() == 0
     # Republishing identical events gives identical payloads, hence identical event ids.
     again = str(tmp_path / "topic2")
     topic.publish(synthetic.encode_wire(events), again, "text")
