@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import numpy as np
 
+#: Longest code, but for vocabularies that need more.
 MAX_BITS = 16
 #: Symbols between two checkpoints of the bit position.
 STEP = 256
 
 
-def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
+def code_lengths(counts: np.ndarray, max_bits: int | None = None) -> np.ndarray:
     """Bits of each symbol's code, 0 for symbols that never occur: the shortest total under the limit, by package-merge."""
     lengths = np.zeros(len(counts), np.uint8)
     used = np.flatnonzero(counts)
     if len(used) < 2:
         lengths[used] = 1
         return lengths
+    if max_bits is None:
+        max_bits = MAX_BITS if len(used) <= 1 << MAX_BITS else len(used).bit_length() + 2
     if len(used) > 1 << max_bits:
         raise ValueError(f"{len(used)} symbols don't fit codes of {max_bits} bits")
     order = used[np.argsort(counts[used], kind="stable")]
@@ -63,8 +66,9 @@ def pack(symbols: np.ndarray, lengths: np.ndarray, code: np.ndarray) -> tuple[by
     return out.astype(">u4").tobytes(), begins[::STEP]
 
 
-def decoding_table(lengths: np.ndarray, code: np.ndarray, max_bits: int = MAX_BITS) -> tuple[np.ndarray, np.ndarray]:
-    """Symbol and code length for every possible next ``max_bits`` bits."""
+def decoding_table(lengths: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Symbol and code length for all possible next bits, as many as the longest code has."""
+    max_bits = max(1, int(lengths.max(initial=0)))
     symbols, bits = np.zeros(1 << max_bits, np.int32), np.ones(1 << max_bits, np.int64)
     used = np.flatnonzero(lengths)
     used = used[np.argsort(code[used] << (max_bits - lengths[used]).astype(np.uint64), kind="stable")]
@@ -73,9 +77,10 @@ def decoding_table(lengths: np.ndarray, code: np.ndarray, max_bits: int = MAX_BI
     return symbols, bits
 
 
-def unpack(data: bytes, count: int, checkpoints: np.ndarray, table: tuple[np.ndarray, np.ndarray], max_bits: int = MAX_BITS) -> np.ndarray:
+def unpack(data: bytes, count: int, checkpoints: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """The symbols again: stretches between checkpoints are decoded side by side, one symbol of each at a time."""
     symbols, bits = table
+    max_bits = len(symbols).bit_length() - 1
     stream = np.frombuffer(data, ">u4").astype(np.uint64)
     window = stream[:-1] << np.uint64(32) | stream[1:]
     out = np.zeros((STEP, len(checkpoints)), np.int32)

@@ -6,8 +6,9 @@ segments) go with a verdict, and rules of enough support and confidence judge th
 remaining URLs. A URL names its document by the number that ends its path; tokens
 leave numbers out, so no rule can learn a document by heart. Mined rules are
 matched through an inverted index from token to rule, once for each distinct set of
-tokens that rules know, so a host with a third of all URLs costs no more than any
-other. Everything runs on DataFrame operations.
+tokens that rules know. Verdicts go back to the URLs by that set and a number from 0 to
+15, so a host with a third of all URLs is dealt to several tasks. Everything runs on
+DataFrame operations.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from clickhaven.llm.stored import stored
 
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.8
+#: Parts of the URLs that share a set of tokens.
+PARTS = 16
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -92,10 +95,15 @@ def url_verdicts(
     # Tokens in mined rules: each has at least min_support, so their number is bounded.
     index = mined.select("rule_id", F.explode("tokens").alias("token"), F.size("tokens").alias("needs"), "verdict", "confidence", "support")
     known = [r["token"] for r in index.select("token").distinct().orderBy("token").collect()]
-    open_ = judged.withColumn("known", F.when(F.col("given").isNull(), F.array_sort(F.array_intersect("tokens", F.array(*map(F.lit, known)).cast("array<string>")))))
-    sets = open_.where("size(known) > 0").select("known").distinct()
+    held = F.array_sort(F.array_intersect("tokens", F.array(*map(F.lit, known)).cast("array<string>")))
+    # URLs that need no mined verdict, or can have none, get keys that match nothing, and many of them.
+    spread = F.xxhash64("id", "host", "path")
+    none = F.array(F.concat(F.lit("none:"), F.pmod(spread, F.lit(1 << 16)).cast("string")))
+    open_ = judged.withColumn("known", F.when(F.col("given").isNull() & (F.size(held) > 0), held).otherwise(none)).withColumn("part", F.pmod(spread, F.lit(PARTS)).cast("int"))
+    sets = open_.where(~F.col("known")[0].startswith("none:")).select("known").distinct()
     hits = sets.select("known", F.explode("known").alias("token")).join(index, "token")
     full = hits.groupBy("known", "rule_id", "needs", "verdict", "confidence", "support").count().where("count = needs")
     best = full.groupBy("known").agg(F.max_by("verdict", F.struct("confidence", "support", -F.col("needs"), "rule_id")).alias("mined"))
     verdict = F.coalesce("given", "mined", F.lit(default))
-    return open_.join(best, "known", "left").select(F.col("id").alias(id), "host", "path", "rule", verdict.alias("verdict"))
+    best = best.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return open_.join(best, ["known", "part"], "left").select(F.col("id").alias(id), "host", "path", "rule", verdict.alias("verdict"))

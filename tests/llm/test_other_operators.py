@@ -19,7 +19,7 @@ def test_neighbours_equal_brute_force(spark):
     rows = [(k, v.tolist(), "x") for k, v in enumerate(points)]
     odd = [(900, None, "x"), (1000, [0.0] * 8, "x"), (1100, [float("nan")] * 8, "x"), (1200, [None] * 8, "x"), (1300, [1.0], "x"), (None, [1.0] * 8, "x")]
     table = spark.createDataFrame(rows + odd, "vec_id long, v array<double>, score string")
-    found = vectors.nearest_vectors(table, "vec_id", "v", F.col("vec_id") % 20 == 0, k=5)
+    found = vectors.nearest_vectors(table, "vec_id", "v", F.col("vec_id") % 20 == 0, k=5, share=1)
     got = [tuple(r) for r in found.orderBy("query_id", "rank").collect()]
     want = []
     for q in range(0, 300, 20):
@@ -30,6 +30,27 @@ def test_neighbours_equal_brute_force(spark):
     assert vectors.nearest_vectors(table.limit(0), "vec_id", "v", F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("spread, share, most", [(1.0, 0.5, 0.75), (0.05, 0.02, 0.2)])
+def test_few_lists_hold_most_neighbours(spark, monkeypatch, spread, share, most):
+    """Vectors without clusters, and clustered ones, of which a small share is enough."""
+    rng = np.random.default_rng(2)
+    points = spread * rng.normal(size=(6_000, 16)) + (spread < 1) * rng.normal(size=(50, 16))[rng.integers(0, 50, 6_000)]
+    monkeypatch.setattr(vectors, "QUERY_BLOCK", 25)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(points)], "vec_id long, v array<double>")
+    found = vectors.nearest_vectors(table, "vec_id", "v", F.col("vec_id") % 100 == 0, share=share).collect()
+    got = {(r["query_id"], r["vec_id"]) for r in found}
+    want = {(q, int(k)) for q in range(0, 6_000, 100) for k in np.argsort(((points - points[q]) ** 2).sum(1))[1:11]}
+    assert len(found) == len(got) == 600 and len(got & want) >= 0.9 * len(want)
+    # The lists that a query reads hold few entries beyond its share.
+    halves = vectors.centroids(points[:, :8], 30), vectors.centroids(points[:, 8:], 30)
+    first, second = vectors._squared(points[:, :8], halves[0]), vectors._squared(points[:, 8:], halves[1])
+    lists = vectors._Lists(np.arange(6_000), points, first.argmin(1), second.argmin(1))
+    sizes = np.zeros((30, 30), int)
+    np.add.at(sizes, (first.argmin(1), second.argmin(1)), 1)
+    met = [len(lists.within(first[q], second[q], vectors.reach(first[q], second[q], sizes, share * 6_000))) for q in range(0, 6_000, 100)]
+    assert share * 6_000 <= min(met) and np.mean(met) <= most * 6_000
+
+
 def cost(roles, chosen):
     total, before = 0.0, chats.START
     for role, own in zip(roles, chosen, strict=True):

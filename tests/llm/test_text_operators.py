@@ -156,6 +156,11 @@ def test_huffman_codes_are_short_and_come_back():
     for some in (symbols, symbols[:1], symbols[:256], symbols[:0]):
         data, checkpoints = huffman.pack(some, lengths, code)
         assert (huffman.unpack(data, len(some), checkpoints, huffman.decoding_table(lengths, code)) == some).all()
+    many = np.concatenate([rng.integers(0, 130_000, 50_000), np.arange(130_000)])
+    lengths = huffman.code_lengths(np.bincount(many))
+    code = huffman.codes(lengths)
+    data, checkpoints = huffman.pack(many, lengths, code)
+    assert (huffman.unpack(data, len(many), checkpoints, huffman.decoding_table(lengths, code)) == many).all()
     skewed = huffman.code_lengths(2 ** np.arange(40))
     assert skewed.max() == huffman.MAX_BITS
 
