@@ -27,12 +27,14 @@ from clickhaven.llm import huffman, tokens
 from clickhaven.llm.memory import released
 
 BLOCK_IDS = 1 << 18
+#: Pieces of text that a worker remembers with their ids.
+REMEMBERED = 1 << 21
 #: Ids are 32-bit in the intermediate table; its compression takes the empty halves out.
 _BLOCKS = "part int, before long, doc_ids array<long>, lengths array<int>, {payload}"
 
 
 def _blocks(docs: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder = tokens.encoder(definition)
+    encoder = tokens.encoder(definition, remembered=REMEMBERED)
     part, before, counts = TaskContext.get().partitionId(), 0, np.zeros(0, np.int64)
     held: list[tuple[list, np.ndarray, np.ndarray]] = []
 

@@ -34,23 +34,24 @@ class Encoded:
     starts: np.ndarray | None
 
 
-def encoder(definition: str, with_starts: bool = False) -> PieceEncoder:
-    """The worker's encoder for a tokenizer file's content, kept until it runs another stage. with_starts: whether to tell where tokens start."""
-    return kept_for_stage((definition, with_starts), lambda: PieceEncoder(definition, with_starts))
+def encoder(definition: str, with_starts: bool = False, remembered: int = REMEMBERED) -> PieceEncoder:
+    """The worker's encoder for a tokenizer file's content, kept until it runs another stage. Parameters as for ``PieceEncoder``."""
+    return kept_for_stage((definition, with_starts), lambda: PieceEncoder(definition, with_starts, remembered))
 
 
 class PieceEncoder:
     """Encodes texts and remembers their pieces.
 
-    definition: content of a tokenizer file. with_starts: whether to tell where tokens start.
+    definition: content of a tokenizer file. with_starts: whether to tell where tokens
+    start. remembered: pieces beyond which some are forgotten.
     """
 
-    def __init__(self, definition: str, with_starts: bool = False) -> None:
+    def __init__(self, definition: str, with_starts: bool = False, remembered: int = REMEMBERED) -> None:
         # Spark runs a task on each core already; more threads would only hold more memory.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.with_starts = Tokenizer.from_str(definition), with_starts
+        self.tokenizer, self.with_starts, self.remembered = Tokenizer.from_str(definition), with_starts, remembered
         self.mark = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
         self.hashes, self.again = np.zeros(0, np.uint64), np.zeros(0, bool)
         self.at = self.count = np.zeros(0, np.int32)
@@ -59,7 +60,7 @@ class PieceEncoder:
 
     def _forget(self) -> None:
         """Keep the pieces met again since they were learned, or since the last time, if they are less than half."""
-        kept = np.flatnonzero(self.again if self.again.sum() < REMEMBERED // 2 else np.zeros(len(self.again), bool))
+        kept = np.flatnonzero(self.again if self.again.sum() < self.remembered // 2 else np.zeros(len(self.again), bool))
         count = self.count[kept]
         ends = np.cumsum(count, dtype=np.int64)
         self.used = int(ends[-1]) if len(ends) else 0
@@ -104,7 +105,7 @@ class PieceEncoder:
         """``Encoded`` for slice after slice of the texts. Null counts as empty."""
         for part in words.split(texts, words.NOT_BLANK, lower=False):
             distinct, first, back = np.unique(part.hashes, return_index=True, return_inverse=True)
-            if len(self.hashes) > REMEMBERED:
+            if len(self.hashes) > self.remembered:
                 self._forget()
             known = np.zeros(len(distinct), bool)
             if len(self.hashes):
@@ -117,9 +118,9 @@ class PieceEncoder:
                 self._learn(distinct[~known], [data[a:b].decode("utf-8", "replace") for a, b in spans])
             where = np.searchsorted(self.hashes, distinct)[back]
             count = self.count[where]
-            ends = np.cumsum(count)
+            ends = np.cumsum(count, dtype=np.int32)
             total = int(ends[-1]) if len(ends) else 0
-            source = np.repeat(self.at[where] - (ends - count), count) + np.arange(total)
+            source = np.repeat(self.at[where] - (ends - count), count) + np.arange(total, dtype=np.int32)
             bounds = np.concatenate([[0], ends])[part.bounds]
             starts = None
             if self.with_starts:
