@@ -23,8 +23,10 @@ from clickhaven.operators import (
     lag,
     peaks,
     quality,
+    reach,
     redelivery,
     sales,
+    shifts,
     synthetic,
     traffic,
 )
@@ -322,6 +324,22 @@ def traffic_baseline_day(
     return traffic.traffic_baseline(read_raw_events(spark, tables_dir), read_locations(spark, tables_dir), first, last)
 
 
+def traffic_level_shifts(
+    spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2023, 10, 1), last: dt.date = dt.date(2025, 3, 31)
+) -> DataFrame:
+    """The dates on which each region's traffic moved lastingly to another level."""
+    days = traffic.region_days(read_raw_events(spark, tables_dir), read_locations(spark, tables_dir), first, last)
+    return shifts.level_shifts(days)
+
+
+def product_reach_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a summary of the products of each hour and location, and estimate all grains from it."""
+    path = f"{new_run_dir(spark, 'product_reach_approx')}/hourly-products"
+    summaries = reach.hourly_products(read_raw_events(spark, tables_dir))
+    summaries.write.parquet(path)
+    return reach.product_reach(spark.read.schema(summaries.schema).parquet(path))
+
+
 def busiest_60_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return peaks.busiest_stretch(read_raw_events(spark, tables_dir))
 

@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickhaven import schemas
 from clickhaven.functions import ids
 from clickhaven.operators import counts
 from clickhaven.sources import views
-from clickhaven.sources.raw_table import stored_days_predicate
+from clickhaven.sources.raw_table import among_days, stored_days_predicate
 from clickhaven.storage import checkpointed
 
 INCREMENTAL_VIEW_REFRESH_SQL = """
@@ -86,13 +86,13 @@ def refresh_views(spark: SparkSession, raw: DataFrame, views_dir: str) -> DataFr
 def refresh_since(spark: SparkSession, raw: DataFrame, views_dir: str, since: dt.datetime) -> None:
     """Bring the stored views up to date with the raw rows ingested at or after ``since``.
 
-    Every key with such a row, however old its hour, gets its count over all
-    raw rows; other stored rows stay. Doing it again changes nothing.
+    Only the days that such a row belongs to, however old, are counted again; months
+    and years add their other days from the stored views. Doing it again changes nothing.
     """
     new = ids.ingested_ms(F.col("event_id")) >= int(since.timestamp() * 1000)
-    hourly = raw.groupBy(*schemas.GRAIN_KEYS["hour"]).agg(F.count(F.lit(1)).alias("count"), F.count_if(new).alias("new"))
-    touched = counts.roll_up(checkpointed(hourly), ("count", "new")).where(F.col("new") > 0)
-    store_views(spark, views_dir, touched)
+    days = [tuple(r) for r in raw.where(new).select("year", "month", "day").distinct().collect()]  # as many as the calendar has
+    if days:
+        store_views(spark, views_dir, checkpointed(incremental_views_from_store(spark, raw, views_dir, among_days(days))))
 
 
 def incremental_views(raw: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
@@ -140,9 +140,9 @@ def incremental_views(raw: DataFrame, first: dt.date, last: dt.date) -> DataFram
 
 
 def incremental_views_from_store(
-    spark: SparkSession, raw: DataFrame, views_dir: str, first: dt.date, last: dt.date
+    spark: SparkSession, raw: DataFrame, views_dir: str, in_range: Column
 ) -> DataFrame:
-    """The rows ``incremental_views`` gives, reading raw rows of [first, last] only.
+    """The view rows that some stored days touch, reading only those days' raw rows. in_range: condition on year, month and day.
 
     Month totals add the fresh day counts of the range to the stored day
     view's rows for the month's other days; year totals add those month
@@ -150,7 +150,6 @@ def incremental_views_from_store(
     This needs the stored day and month views to be current outside the
     range, which holds after any full or incremental refresh.
     """
-    in_range = stored_days_predicate(first, last)
     hourly = checkpointed(counts.location_counts(raw.filter(in_range), "hour"))
     day_rows = hourly.groupBy("year", "month", "day", "location").agg(F.sum("count").alias("count"))
     months = hourly.select("year", "month").distinct()
@@ -213,7 +212,7 @@ def refresh_days(
     current outside the range); otherwise the range's years are rescanned.
     """
     if from_stored_views:
-        touched = incremental_views_from_store(spark, raw, views_dir, first, last)
+        touched = incremental_views_from_store(spark, raw, views_dir, stored_days_predicate(first, last))
     else:
         touched = incremental_views(raw, first, last)
     touched = checkpointed(touched)

@@ -66,6 +66,17 @@ def stored_days_predicate(first: dt.date, last: dt.date) -> Column:
     return cond
 
 
+def among_days(days: list[tuple[int, int, int]]) -> Column:
+    """Stored (year, month, day) among ``days``, as one term for each month so that partitions are pruned."""
+    by_month: dict[tuple[int, int], list[int]] = {}
+    for year, month, day in sorted(days):
+        by_month.setdefault((year, month), []).append(day)
+    cond = F.lit(False)
+    for (year, month), own in by_month.items():
+        cond = cond | ((F.col("year") == year) & (F.col("month") == month) & F.col("day").isin(own))
+    return cond
+
+
 def read_raw_by_days(spark: SparkSession, path: str, first: dt.date, last: dt.date) -> DataFrame:
     """Raw rows whose stored calendar date lies in [first, last], all 17 columns."""
     return read_raw(spark, path).filter(stored_days_predicate(first, last))

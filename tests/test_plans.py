@@ -6,7 +6,7 @@ from clickhaven import jobs
 from clickhaven.operators import counts, ingest
 from clickhaven.plans import refresh
 from clickhaven.sources import raw_table, views
-from clickhaven.sources.tables import read_messages, read_raw_events
+from clickhaven.sources.tables import read_messages, read_raw, read_raw_events
 from tests.helpers import data_dir
 
 
@@ -87,3 +87,17 @@ def test_counts_shuffle_only_partial_results(spark):
     lines = text.splitlines()
     exchange_at = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
     assert "partial_count" in lines[exchange_at + 1]
+
+
+def test_standing_refresh_counts_touched_days_only(spark, tmp_path):
+    raw_path, views_dir = str(tmp_path / "raw"), str(tmp_path / "views")
+    raw_table.write_raw(read_raw_events(spark, data_dir("sf0.001")), raw_path)
+    refresh.refresh_views(spark, read_raw(spark, raw_path), views_dir)
+    days = raw_table.among_days([(2024, 12, 30), (2024, 12, 31), (2025, 1, 2)])
+    counted = read_raw(spark, raw_path).where(days)
+    filters = plan(counted).split("PartitionFilters: [")[1].split("], ")[0]
+    assert "year#" in filters and "IN (30,31)" in filters
+    assert {(r["year"], r["month"], r["day"]) for r in counted.select("year", "month", "day").distinct().collect()} <= {(2024, 12, 30), (2024, 12, 31), (2025, 1, 2)}
+    again = refresh.incremental_views_from_store(spark, read_raw(spark, raw_path), views_dir, days)
+    stored = refresh.read_all_views(spark, views_dir)
+    assert again.count() > 0 and again.exceptAll(stored.select(*again.columns)).count() == 0
