@@ -4,8 +4,7 @@ Ids come from ``spark.range`` (batch) or Spark's rate source (the
 streaming producer); every random choice is a hash of (seed, field, id)
 reduced modulo the size of its domain, so an id always gives the same event
 and the same parameters give the same rows under any partitioning. Regions and departments come
-from the reference lists, indexed once and joined back by broadcast after a
-size check.
+from the reference lists, indexed once and joined back.
 """
 
 from __future__ import annotations

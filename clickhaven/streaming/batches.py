@@ -16,8 +16,14 @@ from clickhaven.storage import path_exists
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int, *parts: str) -> None:
-    """Add a micro-batch's rows to the table at ``path``, partitioned by ``parts`` and then by batch."""
+    """Add a micro-batch's rows to the table at ``path``, partitioned by ``parts`` and then by batch.
+
+    With ``parts`` rows are dealt to tasks by them first, so that each writes few
+    folders, and a busy one is shared by several.
+    """
     numbered = rows.withColumn("batch", F.lit(batch_id).cast("long"))
+    if parts:
+        numbered = numbered.repartitionByRange(*parts, F.xxhash64(*rows.columns))
     numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts, "batch").parquet(path)
 
 
