@@ -1,8 +1,10 @@
 """The raw event table: an append-only Parquet table partitioned by calendar parts.
 
 Partition depth is a parameter: ``day`` (year/month/day folders) by default,
-``hour`` for very high volume, ``month`` for long, thin histories. Reads by
-period are expressed on the partition columns, so they prune folders on a
+``hour`` for very high volume, ``month`` for long, thin histories. Below them lie
+``batch`` folders, one for each load, so that streaming ingest, backfills and
+repairs can add to the same table: Spark reads no table whose folders differ in
+depth. Reads by period are expressed on the partition columns, so they prune folders on a
 partitioned table and push row-group filters down on a flat file.
 """
 
@@ -22,6 +24,9 @@ RAW_PARTITION_DEPTHS = {
     "hour": ["year", "month", "day", "hour"],
 }
 
+#: Batch number of rows stored by a backfill; streams count from 0, repairs below this.
+BACKFILL = -1
+
 
 def write_raw(
     df: DataFrame,
@@ -40,7 +45,7 @@ def write_raw(
     out = df.select(*schemas.RAW_COLUMNS)
     if cluster:
         out = out.repartitionByRange(*parts, "event_id")
-    out.write.mode(mode).partitionBy(*parts).parquet(path)
+    out.withColumn("batch", F.lit(BACKFILL).cast("long")).write.mode(mode).partitionBy(*parts, "batch").parquet(path)
 
 
 def _month_starts(first: dt.date, last: dt.date):

@@ -3,13 +3,16 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickhaven import jobs, schemas
 from clickhaven.functions.ids import TICKS_PER_MS, UUID_EPOCH_OFFSET_TICKS
 from clickhaven.operators import counts, ingest, sales, traffic
 from clickhaven.plans import curation, recovery, refresh
-from clickhaven.sources.tables import read_departments, read_locations, read_raw_events
+from clickhaven.sources import topic
+from clickhaven.sources.tables import read_departments, read_locations, read_raw, read_raw_events
+from clickhaven.streaming import ingest as stream_ingest
 from tests.helpers import assert_same_rows, data_dir, duckdb_rows, spark_rows
 
 UTC = dt.timezone.utc
@@ -109,6 +112,29 @@ def test_rejected_messages_are_repaired_once(spark, tmp_path):
     assert [r[0] for r in millis] == [ms]
 
 
+def test_recovery_repeats_no_row_after_a_stop_and_keeps_streamed_rows(spark, tmp_path, monkeypatch):
+    raw, log, left = (str(tmp_path / n) for n in ("raw", "recovered", "quarantine"))
+    source = topic.read_topic_stream(spark, data_dir("odd") + "/event_messages.parquet", "parquet")
+    stream_ingest.start_stream_ingest(
+        source, raw, str(tmp_path / "rejects"), str(tmp_path / "checkpoint"), trigger=jobs.AVAILABLE_NOW
+    ).awaitTermination()
+    streamed = read_raw(spark, raw).count()
+    rejects = spark.read.schema(schemas.REJECTS).parquet(str(tmp_path / "rejects"))
+    store = recovery.write_batch
+
+    def stop_before_the_record(rows, path, *rest):
+        if path == log:
+            raise InterruptedError
+        store(rows, path, *rest)
+
+    monkeypatch.setattr(recovery, "write_batch", stop_before_the_record)
+    with pytest.raises(InterruptedError):
+        recovery.recover_rejects(spark, rejects, raw, log, left)
+    monkeypatch.undo()
+    recovered = recovery.recover_rejects(spark, rejects, raw, log, left).count()
+    assert recovered and read_raw(spark, raw).count() == streamed + recovered
+
+
 def test_recovered_rows_are_new_to_the_raw_table(spark):
     folder = data_dir("odd")
     recovered = jobs.reject_recovery(spark, folder)
