@@ -22,6 +22,7 @@ from clickhaven.operators import (
     ingest,
     lag,
     peaks,
+    producer_runs,
     quality,
     reach,
     redelivery,
@@ -30,7 +31,7 @@ from clickhaven.operators import (
     synthetic,
     traffic,
 )
-from clickhaven.plans import curation, recovery, refresh, serving
+from clickhaven.plans import compaction, curation, recovery, refresh, serving
 from clickhaven.sources import raw_table, topic, views
 from clickhaven.sources.tables import (
     read_departments,
@@ -203,6 +204,11 @@ def message_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return redelivery.message_redeliveries(read_messages(spark, tables_dir))
 
 
+def producer_run_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many messages of each producer run never arrived as usable events."""
+    return producer_runs.producer_run_gaps(ingest.valid_deliveries(ingest.decode_messages(read_messages(spark, tables_dir))))
+
+
 def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid deliveries more than two hours behind the newest event time seen before them."""
     decoded = ingest.valid_deliveries(ingest.decode_messages(read_messages(spark, tables_dir)))
@@ -377,6 +383,12 @@ def dedup_location_counts_hour(spark: SparkSession, tables_dir: str) -> DataFram
     return counts.dedup_location_counts_hour(read_raw_events(spark, tables_dir))
 
 
+def raw_table_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the raw table into few files, laid out for reads by region and product, and read it back."""
+    run = new_run_dir(spark, "raw_table_compaction")
+    return compaction.compact_raw(spark, read_raw_events(spark, tables_dir), f"{run}/raw")
+
+
 def batch_views_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recompute and store the four views from the whole raw table; return the stored views."""
     run = new_run_dir(spark, "batch_views_refresh")

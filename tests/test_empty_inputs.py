@@ -14,7 +14,7 @@ JOBS = [
     "batch_views_refresh", "incremental_view_refresh", "view_upsert", "view_read_by_period",
     "raw_dedup", "ingest_lag_by_day", "ingest_lag_quantiles_approx", "serving_hour_view",
     "hour_count_reconcile", "unknown_locations", "exactly_once_ingest", "silent_region_alerts",
-    "busiest_60_minutes", "product_reach_approx",
+    "busiest_60_minutes", "product_reach_approx", "producer_run_gaps", "raw_table_compaction",
 ]
 
 
