@@ -24,16 +24,15 @@ COMPACTED = T.StructType([*schemas.RAW.fields, T.StructField("file_no", T.Intege
 COMMON = 0.001
 
 
-def location_groups(raw: DataFrame, groups: int) -> Column:
-    """Number of a row's group of locations, so that groups hold about equally many rows.
+def location_groups(raw: DataFrame, rows: int, groups: int) -> Column:
+    """Number of a row's group of locations, so that groups hold about equally many of the ``rows`` rows.
 
     Common locations, largest first, each join the group that is smallest so far. All
     others, however many they are, are spread by their hash.
     """
     sizes = raw.groupBy("location").count()
-    total = sizes.agg(F.sum("count")).first()[0] or 0
     # At most 1 / COMMON locations can be common.
-    common = sizes.where(F.col("location").isNotNull() & (F.col("count") >= COMMON * total)).collect()
+    common = sizes.where(F.col("location").isNotNull() & (F.col("count") >= COMMON * rows)).collect()
     held, members = [0] * groups, [[] for _ in range(groups)]
     for row in sorted(common, key=lambda r: (-r["count"], r["location"])):
         smallest = held.index(min(held))
@@ -54,8 +53,9 @@ def compact_raw(spark: SparkSession, raw: DataFrame, path: str, files: int = 64,
     readers can move to the new one when this returns. Choose ``files`` so that
     one holds some hundred megabytes.
     """
-    files = max(1, min(files, raw.count() // least_rows))
-    group = location_groups(raw, max(1, round(math.sqrt(files) / 2)))
+    rows = raw.count()
+    files = max(1, min(files, rows // least_rows))
+    group = location_groups(raw, rows, max(1, round(math.sqrt(files) / 2)))
     laid_out = raw.select(*schemas.RAW_COLUMNS).repartitionByRange(files, group, "product_id", "location", F.xxhash64("event_id"))
     numbered = laid_out.withColumn("file_no", F.spark_partition_id())
     by_time = numbered.sortWithinPartitions("file_no", "year", "month", "day", "hour", "location")
