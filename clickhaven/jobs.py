@@ -168,7 +168,7 @@ def _store_deliveries(spark: SparkSession, messages: DataFrame, run: str, zone:
     ingest.to_raw_rows(decoded, zone, F.col("msg_offset"), F.col("received_at"), payload, F.col("reason")).write.parquet(staged)
     rows = spark.read.parquet(staged)
     raw_table.write_raw(ingest.valid_deliveries(rows).select(*schemas.RAW_COLUMNS), f"{run}/raw", mode="overwrite", cluster=True)
-    ingest.rejected_deliveries(rows).write.mode("overwrite").parquet(f"{run}/rejects")
+    batches.write_batch(ingest.rejected_deliveries(rows), f"{run}/rejects", raw_table.BACKFILL)
     remove_own(spark, staged)
 
 
@@ -540,11 +540,12 @@ def lambda_end_to_end(spark: SparkSession, tables_dir: str, handover: dt.datetim
     messages = read_messages(spark, tables_dir)
     later = F.col("received_at") >= F.timestamp_seconds(F.lit(int(handover.timestamp())))
     _store_deliveries(spark, messages.where(~later), run)
-    ingest.payload_rejects(messages.where(later)).write.mode("append").parquet(f"{run}/rejects")
     batch = refresh.refresh_views(spark, read_raw(spark, f"{run}/raw"), f"{run}/views")
     arriving = topic.read_topic_stream(spark, table_path(tables_dir, "event_messages"), "parquet").where(later)
-    live_view.start_live_hour_view(arriving, f"{run}/live", f"{run}/checkpoint", trigger=AVAILABLE_NOW).awaitTermination()
-    live = counts.roll_up(views.read_view(spark, f"{run}/live", "hour"))
+    stream_ingest.start_live_counts(
+        arriving, f"{run}/live", f"{run}/rejects", f"{run}/checkpoint", trigger=AVAILABLE_NOW
+    ).awaitTermination()
+    live = counts.roll_up(stream_ingest.read_live_counts(spark, f"{run}/live"))
     return serving.both_sides(batch, live)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clickhaven.functions import calendar, ids
 from clickhaven.operators.quantile import kth_smallest
+from clickhaven.storage import new_run_dir
 
 LATE_THRESHOLD_MS = 7_200_000
 # Relative accuracy of approximate quantiles: rank error at most rows / accuracy.
@@ -64,6 +65,10 @@ def ingest_lag_by_day(raw: DataFrame) -> DataFrame:
     lagged = with_lag(raw.select("event_id", "timestamp")).select(
         calendar.utc_date(F.col("timestamp")).alias("event_date"), "lag_ms"
     )
+    # The median takes several passes: over dates and lags alone, not over the raw table.
+    path = f"{new_run_dir(raw.sparkSession, 'ingest-lag')}/lags"
+    lagged.write.parquet(path)
+    lagged = raw.sparkSession.read.parquet(path)
     stats = lagged.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("lag_ms").alias("min_lag_ms"),

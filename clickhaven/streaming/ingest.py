@@ -117,6 +117,23 @@ def start_exactly_once_ingest(
     return _start(deliveries, store, f"{checkpoint_dir}/query", trigger)
 
 
+def start_live_counts(
+    deliveries: DataFrame, counts_path: str, rejects_path: str, checkpoint_dir: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Start counting valid deliveries per hour and location, and quarantining the others; no raw rows are stored."""
+    kept = [*(f.name for f in schemas.view_schema("hour") if f.name != "count"), *schemas.REJECTS.names]
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rows = _decoded_once(batch, "UTC").select(*kept).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_batch(counts.location_counts(ingest.valid_deliveries(rows), "hour"), counts_path, batch_id)
+            write_batch(ingest.rejected_deliveries(rows), rejects_path, batch_id)
+        finally:
+            rows.unpersist()
+
+    return _start(deliveries, store, checkpoint_dir, trigger)
+
+
 def read_live_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """The hourly view of stored events: the micro-batches' counts added up."""
     schema = schemas.view_schema("hour")

@@ -9,7 +9,7 @@ from clickhaven.operators import ingest
 from clickhaven.sources import topic
 from clickhaven.sources.tables import read_messages, read_raw
 from clickhaven.streaming import ingest as stream_ingest
-from tests.helpers import assert_same_rows, data_dir, spark_rows
+from tests.helpers import assert_same_rows, data_dir, duckdb_rows, spark_rows
 
 
 def _split_topic(folder, parts):
@@ -64,3 +64,16 @@ def test_stream_ingest_survives_a_restart(spark, tmp_path):
     # The raw table is partitioned by calendar parts.
     assert any(p.startswith("year=") for p in os.listdir(raw_path))
     assert got_raw.filter(F.col("event_id").isNull()).count() == 0
+
+
+def test_live_counts_and_quarantine_share_the_topic(spark, tmp_path):
+    stream = topic.read_topic_stream(spark, data_dir("odd") + "/event_messages.parquet", "parquet")
+    counted, rejected = str(tmp_path / "counts"), str(tmp_path / "rejects")
+    for _ in range(2):  # the second run finds nothing new
+        stream_ingest.start_live_counts(
+            stream, counted, rejected, str(tmp_path / "checkpoint"), trigger={"availableNow": True}
+        ).awaitTermination()
+    _, expected = duckdb_rows(ingest.LIVE_HOUR_VIEW_SQL, data_dir("odd"))
+    assert_same_rows(expected, spark_rows(stream_ingest.read_live_counts(spark, counted))[1], "counts")
+    rejects = ingest.payload_rejects(read_messages(spark, data_dir("odd")))
+    assert_same_rows(spark_rows(rejects)[1], spark_rows(spark.read.parquet(rejected).select(*rejects.columns))[1], "rejects")
