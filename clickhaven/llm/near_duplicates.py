@@ -51,7 +51,7 @@ SKETCH_OVERLAP = 10
 #: A page's members together have at most about this weight: one each in blocks, and one for each shingle in clusters.
 BLOCK_PAGE, CLUSTER_PAGE = 4_096, 4_000_000
 HEADS = 32
-#: 64-bit words of the bitmap of clustered texts, 2 MB together.
+#: 64-bit words of a bitmap of texts, 2 MB together.
 MARKS = 1 << 18
 
 #: Fills the short form of a sketch that has fewer hashes.
@@ -120,9 +120,22 @@ def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *arrays], ["id", "text_hash", "n", "class", "sketch", "brief", "counts"])
 
 
+def _place(hashed: Column) -> Column:
+    return hashed.bitwiseAND(F.lit(MARKS - 1))
+
+
+def _bit(hashed: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(hashed, 58).cast("int"))
+
+
+def _bitmap(rows: DataFrame, hashed: Column) -> DataFrame:
+    """``place`` and ``bits`` of a bitmap of fixed size with a bit for each hash. It may let others pass, the more the fuller it is, but loses none."""
+    return rows.groupBy(_place(hashed).alias("place")).agg(F.bit_or(_bit(hashed)).alias("bits"))
+
+
 def _marks(hashed: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with a bit for each text_hash. It may let others pass, the more the fuller it is, but loses none."""
-    rows = hashed.groupBy(F.col("text_hash").bitwiseAND(MARKS - 1).alias("place")).agg(F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(text_hash, 58) as int))")).alias("bits")).toArrow()
+    """The bitmap of every text_hash as one array."""
+    rows = _bitmap(hashed, F.col("text_hash")).toArrow()
     out = np.zeros(MARKS, np.int64)
     out[rows["place"].to_numpy()] = rows["bits"].to_numpy()
     return out
@@ -215,10 +228,10 @@ def linked_components(members: DataFrame, weight: Column, page_weight: int) -> D
     """``node`` and ``root`` of all classes linked within some block. members: block, class, n, counts and either brief or, to compare sets, elements."""
     pages = members.groupBy("block").agg(F.count("*").alias("members"), F.ceil(F.sum(weight) / page_weight).cast("int").alias("pages")).where("members > 1")
     large = stored(pages.where("pages > 1").select("block", "pages"), "large-blocks")
+    # Members alone in their block go along: the search passes over them, while a join to leave them out would shuffle all members once more.
     if large.isEmpty():
-        edges = _search(members.join(pages.select("block"), "block", "left_semi").withColumn("page", F.lit(0)))
-        return components(stored(edges, "links"))
-    small = members.join(large, "block", "left_anti").join(pages.select("block"), "block", "left_semi").withColumn("page", F.lit(0))
+        return components(stored(_search(members.withColumn("page", F.lit(0))), "links"))
+    small = members.join(large, "block", "left_anti").withColumn("page", F.lit(0))
     crowd = members.join(large, "block")
     own = F.pmod(F.xxhash64("class", "block"), F.col("pages")).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("pages") - 1))
@@ -272,17 +285,25 @@ def near_duplicate_groups(docs: DataFrame, id: str, text: str) -> DataFrame:
     return found.select(F.col("id").alias(id), F.col("n").alias("n_shingles"), component.alias("component_id"), "text_hash", "group")
 
 
+def _of_keys(docs: DataFrame, id: str, text: str, keys: DataFrame, how: str) -> DataFrame:
+    same = F.col(f"d.{id}").eqNullSafe(F.col("k.id")) & (F.xxhash64(f"d.{text}") == F.col("k.text_hash"))
+    return docs.alias("d").join(keys.alias("k"), same, how)
+
+
 def without_near_duplicates(docs: DataFrame, id: str, text: str) -> DataFrame:
-    """One row of each group of ``docs``, the one of the smallest id, and every row without words."""
+    """One row of each group of ``docs``, the one of the smallest id, and every row without words.
+
+    Only rows that a bitmap of the duplicates marks are joined with them, so most texts are never shuffled.
+    """
     groups = stored(near_duplicate_groups(docs, id, text).where("group is not null").select(F.col(id).alias("id"), "text_hash", "group"), "groups")
     rank = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash")
     best = groups.groupBy("group").agg(F.min(rank).alias("best"))
     gone = stored(groups.join(best, "group").where(rank != F.col("best")).select("id", "text_hash").distinct(), "duplicates")
     again = stored(groups.groupBy("id", "text_hash").count().where("count > 1").select("id", "text_hash"), "repeated-rows")
 
-    def of(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        same = F.col(f"d.{id}").eqNullSafe(F.col("k.id")) & (F.xxhash64(f"d.{text}") == F.col("k.text_hash"))
-        return rows.alias("d").join(keys.alias("k"), same, how)
-
-    left = of(docs, gone, "left_anti")
-    return of(left, again, "left_anti").unionByName(of(left, again, "left_semi").dropDuplicates([id, text]))
+    marks = F.broadcast(stored(_bitmap(gone.union(again), F.xxhash64("id", "text_hash")), "marks").alias("m"))
+    row = F.xxhash64(F.col(f"d.{id}"), F.xxhash64(f"d.{text}"))
+    marked = (_place(row) == F.col("m.place")) & (F.col("m.bits").bitwiseAND(_bit(row)) != 0)
+    left = _of_keys(docs.alias("d").join(marks, marked, "left_semi"), id, text, gone, "left_anti")
+    repeated = _of_keys(left, id, text, again, "left_semi").dropDuplicates([id, text])
+    return docs.alias("d").join(marks, marked, "left_anti").unionByName(_of_keys(left, id, text, again, "left_anti")).unionByName(repeated)

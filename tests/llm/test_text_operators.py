@@ -144,6 +144,30 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r["doc_id"] for r in left.collect()) == sorted({g for _, _, g in plain_groups(texts)})
 
 
+def test_only_marked_duplicates_are_joined_by_key(spark, monkeypatch):
+    joined, of_keys = [], near_duplicates._of_keys
+    monkeypatch.setattr(near_duplicates, "_of_keys", lambda docs, *rest: joined.append(docs.count()) or of_keys(docs, *rest))
+    texts = sentences(8, 300, vocabulary=5000)
+    docs = documents(spark, texts + texts[:5] + [None, "", ""])
+    repeated = docs.union(docs.where("doc_id in (7, 306, 307)")).withColumnRenamed("n_chars", "place")
+    left = near_duplicates.without_near_duplicates(repeated, "doc_id", "text")
+    assert sorted(r["doc_id"] for r in left.collect()) == [*range(300), 305, 306, 306, 307, 307]
+    assert max(joined) <= 10  # five copies and a row that stands there twice, with room for rows marked by chance
+
+
+def test_members_of_blocks_are_shuffled_once(spark, monkeypatch, capsys):
+    search = near_duplicates._search
+    monkeypatch.setattr(near_duplicates, "_search", lambda dealt: dealt.explain() or search(dealt))
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        near_duplicates.near_duplicate_groups(documents(spark, near_copies(7)), "doc_id", "text")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") == 2 and "Exchange" not in plans
+
+
 def test_huffman_codes_are_short_and_come_back():
     rng = np.random.default_rng(4)
     symbols = np.minimum(rng.geometric(0.05, 20_000), 900)
