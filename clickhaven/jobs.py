standing_view_refresh: merge small partitions when storing view counts

Symptom: standing_view_refresh ran thousands of nearly empty tasks, since every step over stored intermediate counts took one task for each shuffle partition.
Evidence: a persisted plan doesn't merge its shuffle partitions unless Spark is told to; with the default 200 partitions, 1,680 events took more than 15,900 tasks.
Fix: the view refreshes let adaptive execution merge small neighbouring partitions of the counts they checkpoint; other users of checkpoints keep their partitions.
Effect: at 1 GB of input CPU 985 -> 402 s, shuffle 0.21 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.45 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 1335 -> 864 s, shuffle 0.60 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 2.65 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 966 -> 366 s, shuffle 0.20 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.45 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -415,7 +415,7 @@ def standing_view_refresh(spark: SparkSession, tables_dir: str, since: dt.dateti
     path = f"{new_run_dir(spark, 'standing_view_refresh')}/views"
     raw = read_raw_events(spark, tables_dir)
     known = raw.where(ids.ingested_ms(F.col("event_id")) < int(since.timestamp() * 1000))
-    before = checkpointed(refresh.refresh_views(spark, known, path)).withColumnRenamed("count", "previous_count")
+    before = checkpointed(refresh.refresh_views(spark, known, path), merge_partitions=True).withColumnRenamed("count", "previous_count")
     refresh.refresh_since(spark, raw, path, since)
     after = refresh.read_all_views(spark, path)
     keys = ["grain", "year", "month", "day", "hour", "location"]

@@ -48,7 +48,7 @@ def view_path(views_dir: str, grain: str) -> str:
 
 def hourly_checkpointed(raw: DataFrame) -> DataFrame:
     """Hourly counts, materialised so every rollup reuses one raw scan."""
-    return checkpointed(counts.location_counts(raw, "hour"))
+    return checkpointed(counts.location_counts(raw, "hour"), merge_partitions=True)
 
 
 def store_views(spark: SparkSession, views_dir: str, all_views: DataFrame) -> None:
@@ -92,7 +92,8 @@ def refresh_since(spark: SparkSession, raw: DataFrame, views_dir: str, since: dt
     new = ids.ingested_ms(F.col("event_id")) >= int(since.timestamp() * 1000)
     days = [tuple(r) for r in raw.where(new).select("year", "month", "day").distinct().collect()]  # as many as the calendar has
     if days:
-        store_views(spark, views_dir, checkpointed(incremental_views_from_store(spark, raw, views_dir, among_days(days))))
+        touched = incremental_views_from_store(spark, raw, views_dir, among_days(days))
+        store_views(spark, views_dir, checkpointed(touched, merge_partitions=True))
 
 
 def incremental_views(raw: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
@@ -150,7 +151,7 @@ def incremental_views_from_store(
     This needs the stored day and month views to be current outside the
     range, which holds after any full or incremental refresh.
     """
-    hourly = checkpointed(counts.location_counts(raw.filter(in_range), "hour"))
+    hourly = hourly_checkpointed(raw.filter(in_range))
     day_rows = hourly.groupBy("year", "month", "day", "location").agg(F.sum("count").alias("count"))
     months = hourly.select("year", "month").distinct()
     years = hourly.select("year").distinct()
@@ -215,6 +216,6 @@ def refresh_days(
         touched = incremental_views_from_store(spark, raw, views_dir, stored_days_predicate(first, last))
     else:
         touched = incremental_views(raw, first, last)
-    touched = checkpointed(touched)
+    touched = checkpointed(touched, merge_partitions=True)
     store_views(spark, views_dir, touched)
     return touched

@@ -73,15 +73,37 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{work_root(spark)}/clickhaven/_checkpoints")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
+#: Whether adaptive execution may merge the shuffle partitions of a persisted plan.
+_MERGE_PERSISTED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
+
+def persisted_merged(df: DataFrame) -> DataFrame:
+    """``df`` persisted with neighbouring small shuffle partitions merged.
+
+    Later steps then run as many tasks as the rows need, not one for each shuffle partition.
+    """
+    conf = df.sparkSession.conf
+    previous = conf.get(_MERGE_PERSISTED)
+    conf.set(_MERGE_PERSISTED, "true")
+    try:
+        # The persisted plan copies the session's settings here.
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        conf.set(_MERGE_PERSISTED, previous)
+
+
+def checkpointed(df: DataFrame, merge_partitions: bool = False) -> DataFrame:
     """``df`` materialised in the shared checkpoint folder, its lineage cut.
 
-    The rows are persisted first so that writing the checkpoint files does
-    not compute them a second time; partitioning and order within
-    partitions are kept.
+    The rows are persisted first, which tells Spark their true size when it plans
+    later joins. Partitioning and order within partitions are kept, except that
+    ``merge_partitions`` merges neighbouring small shuffle partitions.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    df.persist(StorageLevel.MEMORY_AND_DISK)
+    if merge_partitions:
+        persisted_merged(df)
+    else:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return df.checkpoint()
     finally:

@@ -59,3 +59,8 @@ def test_refresh_from_stored_views_equals_rescan(spark, tmp_path):
     refresh.refresh_views(spark, before, stale_dir)
     got = spark_rows(refresh.refresh_days(spark, raw, stale_dir, first, last, from_stored_views=True))[1]
     assert_same_rows(rescan, got, "from views built without the range")
+
+
+def test_few_hourly_counts_take_few_partitions(spark):
+    raw = read_raw_events(spark, data_dir("odd"))
+    assert refresh.hourly_checkpointed(raw).rdd.getNumPartitions() < int(spark.conf.get("spark.sql.shuffle.partitions"))
