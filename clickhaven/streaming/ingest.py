@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickhaven import schemas
 from clickhaven.operators import counts, ingest
 from clickhaven.sources.raw_table import RAW_PARTITION_DEPTHS
+from clickhaven.storage import persisted_merged
 from clickhaven.streaming.batches import Memory, read_batches, write_batch
 
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
@@ -72,6 +73,7 @@ def start_stream_ingest(
 def without_copies(rows: DataFrame, remembered: DataFrame, hours: int = REMEMBERED_HOURS) -> DataFrame:
     """``rows`` and the ``remembered`` payloads, with ``copy``: whether the same payload arrived at most ``hours`` before.
 
+    ``last`` tells whether it doesn't arrive again among them.
     rows: digest, received_at, msg_offset and more; without a digest a row is no copy.
     Remembered payloads have no other columns.
     """
@@ -80,7 +82,8 @@ def without_copies(rows: DataFrame, remembered: DataFrame, hours: int = REMEMBER
     arrivals = Window.partitionBy(key).orderBy("received_at", F.col("msg_offset").asc_nulls_first())
     since = F.unix_micros("received_at") - F.unix_micros(F.lag("received_at").over(arrivals))
     copy = F.col("digest").isNotNull() & F.coalesce(since <= hours * 3_600_000_000, F.lit(False))
-    return rows.unionByName(remembered, allowMissingColumns=True).withColumn("copy", copy)
+    last = F.lead(F.lit(True)).over(arrivals).isNull()
+    return rows.unionByName(remembered, allowMissingColumns=True).withColumns({"copy": copy, "last": last})
 
 
 def start_exactly_once_ingest(
@@ -102,14 +105,14 @@ def start_exactly_once_ingest(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         before = memory.before(batch.sparkSession, batch_id)
-        rows = without_copies(_decoded_once(batch, "UTC"), before, remembered_hours).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = persisted_merged(without_copies(_decoded_once(batch, "UTC"), before, remembered_hours))
         try:
             fresh = rows.where("reason IS NULL AND NOT copy AND msg_offset IS NOT NULL")
             write_batch(fresh.select(*STORED_ONCE.names), raw_path, batch_id, *RAW_PARTITION_DEPTHS["day"])
             write_batch(ingest.rejected_deliveries(rows), rejects_path, batch_id)
             write_batch(counts.location_counts(fresh, "hour"), counts_path, batch_id)
             newest = rows.agg(F.max("received_at")).first()[0]
-            last = rows.where("digest IS NOT NULL").groupBy("digest").agg(F.max("received_at").alias("received_at"))
+            last = rows.where("digest IS NOT NULL AND last")
             memory.keep(last.where(F.col("received_at") >= F.lit(newest).cast("timestamp") - F.make_dt_interval(hours=F.lit(remembered_hours))), batch_id)
         finally:
             rows.unpersist()

@@ -78,6 +78,17 @@ def test_each_event_of_the_topic_is_stored_once(spark, tmp_path, slices):
     assert_same_rows(spark_rows(hours)[1], spark_rows(stream_ingest.read_live_counts(spark, counts))[1])
 
 
+def test_each_payload_has_one_last_arrival(spark):
+    rows = [(0, "a", "5"), (1, "a", "9"), (1, "a", "9"), (2, "b", "7"), (3, "b", "NULL"), (4, None, "6")]
+    values = ", ".join(f"({n}L, {f'binary({d!r})' if d else 'NULL'}, {f'timestamp_seconds({t})' if t != 'NULL' else 'NULL'})" for n, d, t in rows)
+    found = stream_ingest.without_copies(
+        spark.sql(f"SELECT * FROM VALUES {values} AS t(msg_offset, digest, received_at)"),
+        spark.sql("SELECT binary('c') AS digest, timestamp_seconds(3) AS received_at UNION ALL SELECT binary('a'), timestamp_seconds(4)"),
+    )
+    last = found.where("digest IS NOT NULL AND last").selectExpr("string(digest)", "unix_seconds(received_at)")
+    assert sorted(map(tuple, last.collect())) == [("a", 9), ("b", 7), ("c", 3)]
+
+
 def test_a_repeated_batch_changes_nothing(spark, tmp_path):
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "n long, part string")
     memory = batches.Memory(str(tmp_path / "memory"), rows.schema)
